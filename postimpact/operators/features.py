@@ -110,11 +110,13 @@ class _TopTopicParams(HasInputCol, HasOutputCol):
     separator = Param(Params._dummy(), "separator", "topic separator", TypeConverters.toString)
     asVector = Param(Params._dummy(), "asVector", "emit a vector instead of array<int>",
                      TypeConverters.toBoolean)
+    expand = Param(Params._dummy(), "expand", "emit one has_<label> int column per label",
+                   TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
         self._setDefault(inputCol="topics", outputCol="top_topic_flags", k=config.TOP_TOPICS,
-                         separator=config.TOPIC_SEPARATOR, asVector=False)
+                         separator=config.TOPIC_SEPARATOR, asVector=False, expand=False)
 
 
 class TopTopicFlags(Estimator, _TopTopicParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -122,7 +124,7 @@ class TopTopicFlags(Estimator, _TopTopicParams, DefaultParamsReadable, DefaultPa
 
     @keyword_only
     def __init__(self, *, inputCol="topics", outputCol="top_topic_flags", k=config.TOP_TOPICS,
-                 separator=config.TOPIC_SEPARATOR, asVector=False):
+                 separator=config.TOPIC_SEPARATOR, asVector=False, expand=False):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -152,6 +154,8 @@ class TopTopicFlagsModel(Model, _TopTopicParams, DefaultParamsReadable, DefaultP
         joined = joined_label(self.getInputCol(), self.getOrDefault(self.separator))
         flags = [F.coalesce(joined.contains(label).cast("int"), F.lit(0))
                  for label in self.getOrDefault(self.labels)]
+        if self.getOrDefault(self.expand):
+            return dataset.withColumns(dict(zip(self.flag_names(), flags)))
         arr = F.array(*flags).cast("array<int>")
         if self.getOrDefault(self.asVector):
             arr = array_to_vector(arr.cast("array<double>"))
