@@ -86,13 +86,19 @@ def classify_posts(posts: DataFrame, start: _dt.datetime = config.START) -> Data
             .withColumn("reason", reason))
 
 
+def clean_rows(posts: DataFrame, start: _dt.datetime = config.START) -> DataFrame:
+    """post_id, author, ts, text of every delivered row that passes cleaning (copies kept).
+
+    Stateless, so it also runs on a stream."""
+    return (classify_posts(posts.select("post_id", "author", "raw_ts", "text"), start)
+            .where(F.col("reason").isNull())
+            .select("post_id", "author", "ts", F.col("stripped").alias("text")))
+
+
 def clean_posts(posts: DataFrame, start: _dt.datetime = config.START) -> DataFrame:
     """post_id, author, ts, text: dated original posts since ``start``, links removed,
     longer than ten characters, one row per post_id."""
-    return (classify_posts(posts.select("post_id", "author", "raw_ts", "text"), start)
-            .where(F.col("reason").isNull())
-            .select("post_id", "author", "ts", F.col("stripped").alias("text"))
-            .distinct())
+    return clean_rows(posts, start).distinct()
 
 
 def post_rejections(posts: DataFrame, start: _dt.datetime = config.START) -> DataFrame:

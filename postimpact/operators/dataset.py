@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from postimpact import config
 from postimpact.functions import text as tx
-from postimpact.operators.cleaning import NORMALIZE_EXPR_SQL, clean_posts
+from postimpact.operators.cleaning import NORMALIZE_EXPR_SQL, clean_posts, clean_rows
 from postimpact.operators.market import MATCHED_POSTS_CTE, attach_market_impact, bar_returns_detail
 from postimpact.operators.topics import TAGGED_CTE, with_topics
 
@@ -36,9 +36,13 @@ DATASET_SCHEMA = T.StructType([
 def matched_posts(posts: DataFrame, bars: DataFrame, symbol: str | None = config.MAIN_SYMBOL,
                   start: _dt.datetime = config.START,
                   tolerance_hours: float = config.TOLERANCE_HOURS,
-                  bucket_seconds: int = config.BUCKET_SECONDS) -> DataFrame:
-    """Clean posts with symbol, bar_ts and impact of their matched bar."""
-    clean = clean_posts(posts, start)
+                  bucket_seconds: int = config.BUCKET_SECONDS, dedupe: bool = True) -> DataFrame:
+    """Clean posts with symbol, bar_ts and impact of their matched bar.
+
+    With ``dedupe`` False repeated deliveries are kept, which keeps the plan stateless
+    for streams (deduplication then happens at the sink).
+    """
+    clean = clean_posts(posts, start) if dedupe else clean_rows(posts, start)
     if symbol is not None:
         bars = bars.where(F.col("symbol") == symbol)
     returns = bar_returns_detail(bars)
@@ -48,9 +52,9 @@ def matched_posts(posts: DataFrame, bars: DataFrame, symbol: str | None = config
 def build_dataset(posts: DataFrame, bars: DataFrame, lexicon: DataFrame,
                   symbol: str = config.MAIN_SYMBOL, start: _dt.datetime = config.START,
                   tolerance_hours: float = config.TOLERANCE_HOURS,
-                  bucket_seconds: int = config.BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int = config.BUCKET_SECONDS, dedupe: bool = True) -> DataFrame:
     """The eight dataset columns for every clean post matched to a bar of ``symbol``."""
-    matched = matched_posts(posts, bars, symbol, start, tolerance_hours, bucket_seconds)
+    matched = matched_posts(posts, bars, symbol, start, tolerance_hours, bucket_seconds, dedupe)
     tagged = with_topics(matched, lexicon)
     return tagged.select("post_id", "author", "ts", "text",
                          tx.normalize_text("text").alias("clean_text"),
