@@ -78,21 +78,37 @@ def class_weights(labelled: DataFrame, mode: str = "balanced",
     return counts.select("target", "rows", (n / (k * F.col("rows"))).cast("double").alias("weight"))
 
 
-def term_array(text_col="clean_text"):
-    """Unigrams (runs of 2+ word characters, lower case) followed by adjacent pairs."""
-    toks = F.regexp_extract_all(F.lower(tx.col_of(text_col)), F.lit(f"({TOKEN_PATTERN})"), 1)
-    nxt = F.slice(toks, 2, 1 << 30)
-    pairs = F.transform(nxt, lambda t, i: F.concat_ws(" ", F.element_at(toks, i + 1), t))
+def tokens_of(text_col="clean_text"):
+    """Runs of 2+ word characters of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(tx.col_of(text_col)), F.lit(f"({TOKEN_PATTERN})"), 1)
+
+
+def terms_of(tokens_col):
+    """Unigrams followed by adjacent pairs joined by one space, from a token array column.
+
+    ``tokens_col`` must be a column reference, not an expression, so the tokenizer runs
+    once per row.  Pairs come from zipping the array with itself shifted by one, which
+    is linear in the token count (indexing into the array per pair is not).
+    """
+    toks = tx.col_of(tokens_col)
+    heads = F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0)))
+    pairs = F.zip_with(heads, F.slice(toks, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(toks, pairs)
 
 
+def with_terms(df: DataFrame, text_col: str = "clean_text", out_col: str = "terms") -> DataFrame:
+    """Adds the unigram + bigram term array of ``text_col`` as ``out_col``."""
+    return (df.withColumn("__tokens", tokens_of(text_col))
+            .withColumn(out_col, terms_of("__tokens")).drop("__tokens"))
+
+
 def tfidf_vocabulary(labelled: DataFrame, size: int = 5000) -> DataFrame:
     """term, tf_total, df, idf for the ``size`` most frequent terms (ties by term).
 
     idf = ln((1 + n) / (1 + df)) + 1.  Counting is one distributed aggregation; the
     top-k keeps ``size`` rows per task.
     """
-    posts = labelled.select("post_id", term_array().alias("terms"))
+    posts = with_terms(labelled.select("post_id", "clean_text")).select("post_id", "terms")
     n = posts.count()
     per_post = (posts.select("post_id", F.explode("terms").alias("term"))
                 .groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
@@ -108,8 +124,8 @@ def tfidf_vectors(labelled: DataFrame, size: int = 5000) -> DataFrame:
     that partitioning.  The vocabulary (``size`` rows) is broadcast.
     """
     vocab = broadcast_if_small(tfidf_vocabulary(labelled, size).select("term", "idf"))
-    per_post = (labelled.select("post_id", "clean_text").repartition("post_id")
-                .select("post_id", F.explode(term_array()).alias("term"))
+    per_post = (with_terms(labelled.select("post_id", "clean_text").repartition("post_id"))
+                .select("post_id", F.explode("terms").alias("term"))
                 .join(vocab, "term")
                 .groupBy("post_id", "term").agg((F.count(F.lit(1)) * F.first("idf")).alias("w")))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("post_id")))
