@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postimpact import config
+from postimpact.functions.text import WS
 from postimpact.functions import text as tx
 from postimpact.operators.cleaning import NORMALIZE_EXPR_SQL, clean_posts, clean_rows
 from postimpact.operators.market import MATCHED_POSTS_CTE, attach_market_impact, bar_returns_detail
@@ -115,3 +116,45 @@ k AS (SELECT 'noise' AS kind, 1 AS flag UNION ALL SELECT 'signal', 0)
 SELECT k.kind, count(d.post_id) AS posts,
   coalesce(100.0 * count(d.post_id) / nullif((SELECT count(*) FROM dataset), 0), 0.0) AS pct
 FROM k LEFT JOIN dataset d ON d.is_noise = k.flag GROUP BY k.kind"""
+
+COMPLETE_CTE = f"""{DATASET_CTE},
+complete AS (
+  SELECT post_id, ts, clean_text, topics, is_noise, impact FROM dataset
+  WHERE clean_text IS NOT NULL AND clean_text <> '' AND impact IS NOT NULL AND NOT isnan(impact)
+),
+labelled AS (
+  SELECT *, CAST(CASE WHEN is_noise = 1 THEN 0 WHEN impact > 0 THEN 1 ELSE -1 END AS INTEGER) AS target
+  FROM complete
+)"""
+
+DROP_INCOMPLETE_SQL = f"WITH {COMPLETE_CTE} SELECT * FROM complete"
+
+LABEL_DIRECTION_SQL = f"WITH {COMPLETE_CTE} SELECT * FROM labelled"
+
+CLASS_DISTRIBUTION_SQL = f"""WITH {COMPLETE_CTE}
+SELECT target, CASE target WHEN -1 THEN 'Drop' WHEN 0 THEN 'Noise' ELSE 'Rise' END AS name,
+  count(*) AS posts, 100.0 * count(*) / (SELECT count(*) FROM labelled) AS pct
+FROM labelled GROUP BY target"""
+
+# Topic entries of each post, trimmed, once per post.
+TOPIC_ENTRIES_CTE = rf"""{DATASET_CTE},
+entries AS (
+  SELECT DISTINCT d.post_id, d.author, d.ts, d.impact,
+    regexp_replace(e.topic, '\A{WS}+|{WS}+\z', '', 'g') AS topic
+  FROM dataset d, unnest(d.topics) AS e(topic)
+)"""
+
+TOPIC_RANKING_SQL = f"""WITH {TOPIC_ENTRIES_CTE}
+SELECT topic, count(*) AS posts,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, topic ASC NULLS FIRST) AS INTEGER) AS rank
+FROM entries WHERE abs(impact) >= {config.RANKING_THRESHOLD} GROUP BY topic"""
+
+AUTHOR_TOPIC_RANKING_SQL = f"""WITH {TOPIC_ENTRIES_CTE}
+SELECT author, topic, count(*) AS posts,
+  CAST(row_number() OVER (PARTITION BY author ORDER BY count(*) DESC, topic ASC NULLS FIRST) AS INTEGER) AS rank
+FROM entries WHERE abs(impact) >= {config.RANKING_THRESHOLD} GROUP BY author, topic"""
+
+DAILY_TOPIC_IMPACT_SQL = f"""WITH {TOPIC_ENTRIES_CTE}
+SELECT CAST(ts AS DATE) AS day, topic, count(*) AS posts, avg(impact) AS mean_impact,
+  avg(abs(impact)) AS mean_abs_impact
+FROM entries GROUP BY CAST(ts AS DATE), topic"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postimpact import config
+from postimpact.operators.cleaning import CLEAN_POSTS_CTE
 from postimpact.functions import text as tx
 from postimpact.functions.lexicon import labelled_terms, terms
 from postimpact.functions.time import utc_date
@@ -118,3 +119,11 @@ tagged AS (
   FROM tag_input i LEFT JOIN noise_hits n ON n.post_id = i.post_id
   LEFT JOIN topic_lists t ON t.post_id = i.post_id
 )"""
+
+TAGGED_POSTS_CTE = f"""{CLEAN_POSTS_CTE},
+tag_input AS (SELECT post_id, text FROM clean_posts),
+{TAGGED_CTE}"""
+
+TAG_TOPICS_SQL = f"WITH {TAGGED_POSTS_CTE} SELECT post_id, topics, is_noise FROM tagged"
+
+FLAG_NOISE_PHRASES_SQL = f"WITH {TAGGED_POSTS_CTE} SELECT post_id, has_noise_phrase FROM tagged"

@@ -27,7 +27,8 @@ def noise_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lb.drop_incomplete(dataset(spark, data_dir))
+    return lb.drop_incomplete(dataset(spark, data_dir)).select(
+        "post_id", "ts", "clean_text", "topics", "is_noise", "impact")
 
 
 def label_direction(spark: SparkSession, data_dir: str) -> DataFrame:
