@@ -142,7 +142,8 @@ def mean_word_vectors(labelled: DataFrame, word_vectors: DataFrame) -> DataFrame
     counted; d zeros when no token is known."""
     dim_row = word_vectors.select(F.size("vector").alias("d")).first()
     dim = int(dim_row["d"]) if dim_row else 0
-    vecs = broadcast_if_small(word_vectors.select("word", "vector"))
+    # A row holds a word and ``dim`` floats (boxed in the join's hash table).
+    vecs = broadcast_if_small(word_vectors.select("word", "vector"), row_bytes=64 + 16 * max(dim, 1))
     toks = labelled.select("post_id", F.explode(word_tokens()).alias("word"))
     dims = F.sequence(F.lit(0), F.lit(dim - 1))
     sums = (toks.join(vecs, "word")

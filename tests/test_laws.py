@@ -42,6 +42,8 @@ def test_broadcast_only_below_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in broadcast_if_small(small, 9)._jdf.queryExecution().analyzed().toString().lower()
+    wide = broadcast_if_small(small, row_bytes=100, max_bytes=999)
+    assert "broadcast" not in wide._jdf.queryExecution().analyzed().toString().lower()
 
 
 def _brute_asof(bars, posts, tol_hours):
