@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from postimpact import config
 from postimpact.functions import text as tx
-from postimpact.functions.sizing import broadcast_if_small
+from postimpact.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from postimpact.session import new_work_dir
 
 SPLIT_BUCKETS = 64
 TOKEN_PATTERN = r"\w\w+"
@@ -102,13 +103,28 @@ def with_terms(df: DataFrame, text_col: str = "clean_text", out_col: str = "term
             .withColumn(out_col, terms_of("__tokens")).drop("__tokens"))
 
 
-def tfidf_vocabulary(labelled: DataFrame, size: int = 5000) -> DataFrame:
+def term_table(labelled: DataFrame) -> DataFrame:
+    """post_id, terms written once to the shared folder and read back.
+
+    The vocabulary and the vectors both scan the terms; writing them cuts the lineage
+    so the upstream dataset plan runs once instead of once per pass.
+    """
+    spark = labelled.sparkSession
+    path = new_work_dir(spark, "terms")
+    with_terms(labelled.select("post_id", "clean_text")).select("post_id", "terms") \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def tfidf_vocabulary(labelled: DataFrame, size: int = 5000, terms: DataFrame | None = None) -> DataFrame:
     """term, tf_total, df, idf for the ``size`` most frequent terms (ties by term).
 
     idf = ln((1 + n) / (1 + df)) + 1.  Counting is one distributed aggregation; the
-    top-k keeps ``size`` rows per task.
+    top-k keeps ``size`` rows per task.  ``terms`` (from ``term_table``) skips the
+    tokenizer when the caller already has it.
     """
-    posts = with_terms(labelled.select("post_id", "clean_text")).select("post_id", "terms")
+    posts = terms if terms is not None else \
+        with_terms(labelled.select("post_id", "clean_text")).select("post_id", "terms")
     n = posts.count()
     per_post = (posts.select("post_id", F.explode("terms").alias("term"))
                 .groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
@@ -120,11 +136,14 @@ def tfidf_vocabulary(labelled: DataFrame, size: int = 5000) -> DataFrame:
 def tfidf_vectors(labelled: DataFrame, size: int = 5000) -> DataFrame:
     """post_id, term, weight: L2-normalised tf-idf over the vocabulary, long form.
 
-    Posts are repartitioned by post_id once; term counts and per-post norms then reuse
-    that partitioning.  The vocabulary (``size`` rows) is broadcast.
+    Terms are written once (``term_table``).  Posts are repartitioned by post_id once;
+    term counts and per-post norms then reuse that partitioning.  The vocabulary has at
+    most ``size`` rows by construction and is broadcast when that bound is small.
     """
-    vocab = broadcast_if_small(tfidf_vocabulary(labelled, size).select("term", "idf"))
-    per_post = (with_terms(labelled.select("post_id", "clean_text").repartition("post_id"))
+    terms = term_table(labelled)
+    vocab = tfidf_vocabulary(labelled, size, terms).select("term", "idf")
+    vocab = F.broadcast(vocab) if size <= DEFAULT_MAX_BROADCAST_ROWS else vocab
+    per_post = (terms.repartition("post_id")
                 .select("post_id", F.explode("terms").alias("term"))
                 .join(vocab, "term")
                 .groupBy("post_id", "term").agg((F.count(F.lit(1)) * F.first("idf")).alias("w")))
