@@ -17,6 +17,10 @@ WS_CHARS = (r"\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
             r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
 WS = f"[{WS_CHARS}]"
 NON_WS = f"[^{WS_CHARS}]"
+# The same white space characters as a plain string, for ``btrim``.
+WS_STRING = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+             + "".join(chr(c) for c in range(0x2000, 0x200B))
+             + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c) -> Column:
@@ -24,13 +28,22 @@ def col_of(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove white space from both ends (Python ``str.strip()``)."""
-    return F.regexp_replace(col_of(c), rf"\A{WS}+|{WS}+\z", "")
+    """Remove white space from both ends (Python ``str.strip()``).
+
+    ``btrim`` with an explicit character set works character by character without a
+    regex engine or a conversion to a Java string.
+    """
+    return F.btrim(col_of(c), F.lit(WS_STRING))
 
 
 def strip_urls(c) -> Column:
-    """Remove every ``http`` run up to the next white space, then strip the ends."""
-    return strip_ws(F.regexp_replace(col_of(c), rf"http{NON_WS}+", ""))
+    """Remove every ``http`` run up to the next white space, then strip the ends.
+
+    The regex only runs on texts that contain ``http``; the others skip it.
+    """
+    text = col_of(c)
+    return strip_ws(F.when(text.contains("http"), F.regexp_replace(text, rf"http{NON_WS}+", ""))
+                    .otherwise(text))
 
 
 def normalize_text(c) -> Column:

@@ -15,14 +15,18 @@ def parse_post_time(raw) -> Column:
     ``Z`` or ``+HH:MM`` / ``-HH:MM``; ``<Month> D, YYYY HH:MM`` (UTC, any case).
     Impossible dates such as February 30 give null.  Surrounding white space is ignored.
     Every pattern carries its zone, so the session time zone does not matter.  The three
-    strict parsers accept disjoint forms, so at most one of them succeeds.
+    strict parsers accept disjoint forms: the first character (digit or letter) and the
+    eleventh (``T`` or not) tell which one can succeed, so only that one runs and a
+    row never pays for the failed attempts of the other two.
     """
     s = strip_ws(col_of(raw))
     as_utc = F.concat(s, F.lit(" +00:00"))
-    return F.coalesce(
-        F.try_to_timestamp(as_utc, F.lit("yyyy-MM-dd HH:mm:ss XXX")),
-        F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
-        F.try_to_timestamp(as_utc, F.lit("MMMM d, yyyy HH:mm XXX")))
+    first = F.substring(s, 1, 1)
+    digit_first = (first >= F.lit("0")) & (first <= F.lit("9"))
+    return (F.when(digit_first & (F.substring(s, 11, 1) == F.lit("T")),
+                   F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+            .when(digit_first, F.try_to_timestamp(as_utc, F.lit("yyyy-MM-dd HH:mm:ss XXX")))
+            .otherwise(F.try_to_timestamp(as_utc, F.lit("MMMM d, yyyy HH:mm XXX"))))
 
 
 def epoch_seconds(ts) -> Column:

@@ -89,10 +89,17 @@ def classify_posts(posts: DataFrame, start: _dt.datetime = config.START) -> Data
 def clean_rows(posts: DataFrame, start: _dt.datetime = config.START) -> DataFrame:
     """post_id, author, ts, text of every delivered row that passes cleaning (copies kept).
 
-    Stateless, so it also runs on a stream."""
-    return (classify_posts(posts.select("post_id", "author", "raw_ts", "text"), start)
-            .where(F.col("reason").isNull())
-            .select("post_id", "author", "ts", F.col("stripped").alias("text")))
+    Stateless, so it also runs on a stream.  The rules are one conjunction, cheapest
+    first, so the optimizer's copy of it in the scan-side filter parses the time and
+    strips links only for rows that are still candidates, and at most once each.
+    """
+    ts = parse_post_time("raw_ts")
+    stripped = tx.strip_urls("text")
+    keep = (F.col("text").isNotNull() & ~is_repost()
+            & (ts >= _start_lit(start)) & (F.length(stripped) > MIN_CHARS_EXCLUSIVE))
+    return (posts.select("post_id", "author", "raw_ts", "text")
+            .where(keep)
+            .select("post_id", "author", ts.alias("ts"), stripped.alias("text")))
 
 
 def clean_posts(posts: DataFrame, start: _dt.datetime = config.START) -> DataFrame:
