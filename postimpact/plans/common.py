@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postimpact import config
 from postimpact.operators.dataset import build_dataset
 from postimpact.operators.labels import label_direction
+from postimpact.session import new_work_dir
 from postimpact.sources import tables as tb
 
 log = logging.getLogger("postimpact")
@@ -25,6 +26,24 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_direction(dataset(spark, data_dir))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    For jobs that pass over the same rows more than once: the upstream plan runs once,
+    and the table cuts the lineage, so a lost executor re-reads the table instead of
+    recomputing from the raw inputs.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled rows written once (see ``written``): for multi-pass jobs."""
+    return written(labelled(spark, data_dir), "labelled")
+
+
 def report(name: str, df: DataFrame, limit: int = 50) -> None:
     """Log a small summary table (already aggregated; at most ``limit`` rows)."""
     rows = df.limit(limit).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postimpact.operators import features as ft
 from postimpact.operators import stats as st
-from postimpact.plans.common import labelled
+from postimpact.plans.common import labelled, labelled_table
 from postimpact.session import new_work_dir
 from postimpact.sources import tables as tb
 
@@ -42,7 +42,7 @@ def sentiment_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """(features, fitted flag model, output folder): the feature table written with its
     fitted top-topic list saved beside it."""
-    rows = labelled(spark, data_dir)
+    rows = labelled_table(spark, data_dir)
     model = ft.TopTopicFlags().fit(rows)
     out = out_dir or new_work_dir(spark, "features")
     model.write().overwrite().save(f"{out}/top_topics")
@@ -56,7 +56,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled(spark, data_dir)
+    rows = labelled_table(spark, data_dir)
     model = ft.TopTopicFlags().fit(rows)
     table = ft.build_feature_table(rows, tb.read_lexicon(spark, data_dir), model)
     return ft.select_feature_columns(table, model.flag_names())
@@ -64,7 +64,7 @@ def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric feature-table columns plus impact and is_noise."""
-    rows = labelled(spark, data_dir)
+    rows = labelled_table(spark, data_dir)
     model = ft.TopTopicFlags().fit(rows)
     table = ft.build_feature_table(rows, tb.read_lexicon(spark, data_dir), model)
     joined = table.join(rows.select("post_id", "impact", "is_noise"), "post_id")

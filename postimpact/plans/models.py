@@ -18,7 +18,7 @@ from postimpact.operators import features as ft
 from postimpact.operators import registry as rg
 from postimpact.operators import training as tr
 from postimpact.operators import vectors as vc
-from postimpact.plans.common import labelled
+from postimpact.plans.common import labelled, labelled_table
 from postimpact.plans.reports import exploratory_report
 from postimpact.session import new_work_dir, shared_dir
 from postimpact.sources import tables as tb
@@ -38,7 +38,7 @@ def prepare(spark: SparkSession, data_dir: str, work: str | None = None, weighti
             need_vectors: bool = True) -> tr.TrainingInputs:
     """Write the training rows (split, folds, labels, weights) and the word vector table."""
     work = work or new_work_dir(spark, "training")
-    rows = tr.training_rows(labelled(spark, data_dir), f"{work}/rows", weighting=weighting).cache()
+    rows = tr.training_rows(labelled_table(spark, data_dir), f"{work}/rows", weighting=weighting).cache()
     vectors_path = None
     if need_vectors:
         vectors_path = f"{work}/word_vectors"
@@ -48,7 +48,7 @@ def prepare(spark: SparkSession, data_dir: str, work: str | None = None, weighti
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vc.stratified_split(labelled(spark, data_dir)).select("post_id", "target", "is_test")
+    return vc.stratified_split(labelled_table(spark, data_dir)).select("post_id", "target", "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vc.mean_word_vectors(labelled(spark, data_dir), tb.read_word_vectors(spark, data_dir))
+    return vc.mean_word_vectors(labelled_table(spark, data_dir), tb.read_word_vectors(spark, data_dir))
 
 
 def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled(spark, data_dir)
+    rows = labelled_table(spark, data_dir)
     flags = ft.TopTopicFlags().fit(rows)
     table = ft.build_feature_table(rows, tb.read_lexicon(spark, data_dir), flags)
     return vc.standardize_long(table.drop("top_topic_flags"), vc.stratified_split(rows))

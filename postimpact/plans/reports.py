@@ -15,7 +15,7 @@ from postimpact.operators import stats as st
 from postimpact.operators import topics as tp
 from postimpact.operators.features import engineered_columns
 from postimpact.operators.dataset import noise_share as noise_share_of
-from postimpact.plans.common import dataset, labelled
+from postimpact.plans.common import dataset, labelled, labelled_table
 from postimpact.sources import tables as tb
 
 TOPIC_CORRELATION_COLUMNS = ["is_noise", "impact", "abs_impact", "is_politics", "is_trade", "is_crypto",
@@ -52,11 +52,11 @@ def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impact_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.impact_histogram(labelled(spark, data_dir))
+    return st.impact_histogram(labelled_table(spark, data_dir))
 
 
 def impact_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.impact_boxplot(labelled(spark, data_dir))
+    return st.impact_boxplot(labelled_table(spark, data_dir))
 
 
 def approx_impact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
