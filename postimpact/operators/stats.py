@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from postimpact import config
 from postimpact.functions import text as tx
 from postimpact.functions.stats import pct, safe_corr
+from postimpact.operators.dataset import COMPLETE_CTE
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -194,3 +195,22 @@ def approx_quantiles(df: DataFrame, col: str = "impact",
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# Reference SQL (DuckDB) over the labelled rows (see ``operators.dataset``).
+DESCRIBE_IMPACT_SQL = f"""WITH {COMPLETE_CTE}
+SELECT count(impact) AS n, avg(impact) AS mean, stddev_samp(impact) AS std, min(impact) AS min,
+  quantile_cont(impact, 0.25) AS q25, quantile_cont(impact, 0.5) AS median,
+  quantile_cont(impact, 0.75) AS q75, max(impact) AS max
+FROM labelled"""
+
+TEXT_STATISTICS_SQL = rf"""WITH {COMPLETE_CTE},
+sizes AS (
+  SELECT CAST(length(clean_text) AS BIGINT) AS chars,
+    CAST(len(list_filter(regexp_split_to_array(clean_text, '{tx.WS}+'), lambda w: w <> '')) AS BIGINT) AS words
+  FROM labelled
+)
+SELECT 'chars' AS measure, avg(chars) AS mean, quantile_cont(chars, 0.5) AS median, min(chars) AS min,
+  max(chars) AS max FROM sizes
+UNION ALL
+SELECT 'words', avg(words), quantile_cont(words, 0.5), min(words), max(words) FROM sizes"""
