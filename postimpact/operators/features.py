@@ -22,6 +22,7 @@ from postimpact.functions import text as tx
 from postimpact.functions.lexicon import MAX_TERMS, labelled_terms, terms
 from postimpact.functions.sizing import broadcast_if_small
 from postimpact.functions.time import utc_hour, utc_weekday
+from postimpact.operators.dataset import COMPLETE_CTE
 
 FEATURE_COLUMNS = ["text_length", "word_count", "avg_word_length", "economy_keyword_count",
                    "politics_keyword_count", "uppercase_ratio", "has_all_caps_word",
@@ -274,3 +275,40 @@ def topic_mention_flags(requests: DataFrame, lexicon: DataFrame) -> DataFrame:
                         for label, kws in mentions])
     return (distinct_requests(requests).select("request_id", F.explode(entries).alias("m"))
             .select("request_id", "m.label", "m.flag"))
+
+
+# Reference SQL (DuckDB) for the per-post features of the labelled rows.
+_TOKENS_SQL = rf"list_filter(regexp_split_to_array(clean_text, '{tx.WS}+'), lambda w: w <> '')"
+
+LENGTH_FEATURES_SQL = f"""WITH {COMPLETE_CTE},
+sizes AS (SELECT post_id, CAST(length(clean_text) AS INTEGER) AS n, CAST(len({_TOKENS_SQL}) AS INTEGER) AS wc
+          FROM labelled)
+SELECT post_id, n AS text_length, wc AS word_count, n / (wc + 1.0) AS avg_word_length FROM sizes"""
+
+PUNCTUATION_FEATURES_SQL = f"""WITH {COMPLETE_CTE}
+SELECT post_id,
+  CAST(length(clean_text) - length(replace(clean_text, '!', '')) AS INTEGER) AS exclamation_count,
+  CAST(length(clean_text) - length(replace(clean_text, '?', '')) AS INTEGER) AS question_count
+FROM labelled"""
+
+CALENDAR_FEATURES_SQL = f"""WITH {COMPLETE_CTE}
+SELECT post_id, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week,
+  CAST(isodow(ts) >= 6 AS INTEGER) AS is_weekend
+FROM labelled"""
+
+KEYWORD_FEATURES_SQL = f"""WITH {COMPLETE_CTE},
+terms AS (SELECT DISTINCT lexicon, lower(term) AS term FROM lexicon
+          WHERE lexicon IN ('feature_economy', 'feature_politics') AND term IS NOT NULL)
+SELECT l.post_id,
+  CAST(count(DISTINCT t.term) FILTER (WHERE t.lexicon = 'feature_economy') AS INTEGER) AS economy_keyword_count,
+  CAST(count(DISTINCT t.term) FILTER (WHERE t.lexicon = 'feature_politics') AS INTEGER) AS politics_keyword_count
+FROM labelled l LEFT JOIN terms t ON contains(lower(l.clean_text), t.term)
+GROUP BY l.post_id"""
+
+CAPITALIZATION_FEATURES_SQL = f"""WITH {COMPLETE_CTE}
+SELECT post_id,
+  (length(clean_text) - length(regexp_replace(clean_text, '[A-Z]', '', 'g'))) / (length(clean_text) + 1.0)
+    AS uppercase_ratio,
+  CAST(coalesce(len(list_filter({_TOKENS_SQL}, lambda w: length(w) > 2 AND regexp_matches(w, '[A-Za-z]')
+    AND NOT regexp_matches(w, '[a-z]'))) > 0, false) AS INTEGER) AS has_all_caps_word
+FROM labelled"""

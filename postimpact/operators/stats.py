@@ -214,3 +214,19 @@ SELECT 'chars' AS measure, avg(chars) AS mean, quantile_cont(chars, 0.5) AS medi
   max(chars) AS max FROM sizes
 UNION ALL
 SELECT 'words', avg(words), quantile_cont(words, 0.5), min(words), max(words) FROM sizes"""
+
+IMPACT_HISTOGRAM_SQL = f"""WITH {COMPLETE_CTE},
+vals AS (SELECT impact AS x FROM labelled WHERE impact IS NOT NULL),
+bounds AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM vals
+),
+edges AS (
+  SELECT CAST(i AS INTEGER) AS bin, lo + CAST(i AS DOUBLE) * ((hi - lo) / 50) AS lower,
+    lo + CAST(i + 1 AS DOUBLE) * ((hi - lo) / 50) AS upper
+  FROM bounds, range(50) r(i)
+)
+SELECT e.bin, e.lower, e.upper, count(v.x) AS posts
+FROM edges e LEFT JOIN vals v ON v.x >= e.lower AND (v.x < e.upper OR e.bin = 49)
+GROUP BY e.bin, e.lower, e.upper"""

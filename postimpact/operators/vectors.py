@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from postimpact import config
 from postimpact.functions import text as tx
 from postimpact.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from postimpact.operators.dataset import COMPLETE_CTE
 from postimpact.session import new_work_dir
 
 SPLIT_BUCKETS = 64
@@ -229,3 +230,10 @@ def sentence_embeddings(df: DataFrame, make_predict_fn=None, dim: int = 64, batc
                                batch_size=batch_size)
     return df.select(key, encode(F.coalesce(F.col(text_col), F.lit(""))).alias("embedding"))
 
+
+
+# Reference SQL (DuckDB): balanced class weights of the labelled rows.
+CLASS_WEIGHTS_SQL = f"""WITH {COMPLETE_CTE},
+counts AS (SELECT target, count(*) AS rows FROM labelled GROUP BY target)
+SELECT target, rows, (SELECT sum(rows) FROM counts) / ((SELECT count(*) FROM counts) * CAST(rows AS DOUBLE)) AS weight
+FROM counts"""
