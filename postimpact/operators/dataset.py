@@ -158,3 +158,10 @@ DAILY_TOPIC_IMPACT_SQL = f"""WITH {TOPIC_ENTRIES_CTE}
 SELECT CAST(ts AS DATE) AS day, topic, count(*) AS posts, avg(impact) AS mean_impact,
   avg(abs(impact)) AS mean_abs_impact
 FROM entries GROUP BY CAST(ts AS DATE), topic"""
+
+TOPIC_IMPACT_LIFT_SQL = f"""WITH {TOPIC_ENTRIES_CTE},
+overall AS (SELECT avg(abs(impact)) AS m FROM dataset)
+SELECT topic, count(*) AS posts, avg(abs(impact)) AS mean_abs_impact,
+  any_value(o.m) AS overall_mean_abs_impact,
+  CASE WHEN any_value(o.m) > 0 THEN avg(abs(impact)) / any_value(o.m) END AS lift
+FROM entries, overall o GROUP BY topic"""

@@ -137,6 +137,28 @@ def model_leaderboard(outputs: DataFrame) -> DataFrame:
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
+def model_calibration(outputs: DataFrame, bins: int = 10) -> DataFrame:
+    """model, bin, lower, upper, rows, mean_confidence, accuracy, gap.
+
+    A stored prediction's confidence is its highest class probability.  Predictions
+    are grouped per model into ``bins`` equal confidence bins over [0, 1] (1.0 falls in
+    the last); accuracy is the share whose prediction equals the target and gap =
+    accuracy - mean_confidence, so a well calibrated model has gaps near 0.  Rows
+    without probabilities are left out; repeated rows count once.
+    """
+    conf = F.array_max("probabilities")
+    rows = (outputs.select("model", "post_id", "target", "prediction", conf.alias("confidence"))
+            .where(F.col("confidence").isNotNull() & ~F.isnan("confidence"))
+            .distinct())
+    b = F.least(F.greatest(F.floor(F.col("confidence") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (rows.groupBy("model", b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("confidence").alias("mean_confidence"),
+                 F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
+            .select("model", "bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"), "rows", "mean_confidence",
+                    "accuracy", (F.col("accuracy") - F.col("mean_confidence")).alias("gap")))
+
+
 def call_columns(probabilities="probabilities", prediction="prediction",
                  margin: float = config.TOO_CLOSE_MARGIN) -> dict[str, Column]:
     """p_drop, p_rise, call, too_close, confidence from a probability array and a class.
@@ -249,3 +271,15 @@ SELECT model, post_id, p_drop, p_rise,
   abs(p_rise - p_drop) < 0.08 AS too_close,
   round(100.0 * greatest(p_drop, p_rise), 1) AS confidence
 FROM p"""
+
+MODEL_CALIBRATION_SQL = """WITH o AS (
+  SELECT DISTINCT model, post_id, target, prediction, list_max(probabilities) AS confidence FROM model_outputs
+),
+binned AS (
+  SELECT *, least(greatest(CAST(floor(confidence * 10) AS INTEGER), 0), 9) AS bin
+  FROM o WHERE confidence IS NOT NULL AND NOT isnan(confidence)
+)
+SELECT model, bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, count(*) AS rows,
+  avg(confidence) AS mean_confidence, avg(CAST(prediction = target AS DOUBLE)) AS accuracy,
+  avg(CAST(prediction = target AS DOUBLE)) - avg(confidence) AS gap
+FROM binned GROUP BY model, bin"""

@@ -72,6 +72,30 @@ def _exploded_topics(dataset: DataFrame, threshold: float | None) -> DataFrame:
     return rows.select("*", F.explode(entries).alias("topic"))
 
 
+def topic_impact_lift(dataset: DataFrame) -> DataFrame:
+    """topic, posts, mean_abs_impact, overall_mean_abs_impact, lift.
+
+    lift is the mean |impact| of a topic's posts over the mean |impact| of all posts,
+    so topics are ranked by how large the moves after them are, not by how often they
+    occur; null when the overall mean is 0.  One aggregation: every post contributes
+    each of its distinct topics plus one entry flagged as the whole, so the overall
+    mean is computed beside the topic means without a second pass.
+    """
+    entries = F.array_distinct(F.transform("topics", lambda t: tx.strip_ws(t)))
+    keyed = F.concat(F.transform(entries, lambda t: F.struct(F.lit(False).alias("whole"), t.alias("topic"))),
+                     F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("topic"))))
+    groups = (dataset.select(F.abs("impact").alias("a"), F.explode(keyed).alias("k"))
+              .groupBy("k.whole", "k.topic")
+              .agg(F.count(F.lit(1)).alias("posts"), F.avg("a").alias("mean_abs_impact")))
+    # One row per topic plus the whole: a handful of rows in one window partition.
+    overall = F.max(F.when(F.col("whole"), F.col("mean_abs_impact"))).over(Window.partitionBy(F.lit(1)))
+    return (groups.withColumn("overall_mean_abs_impact", overall)
+            .where(~F.col("whole"))
+            .select("topic", "posts", "mean_abs_impact", "overall_mean_abs_impact",
+                    F.when(F.col("overall_mean_abs_impact") > 0,
+                           F.col("mean_abs_impact") / F.col("overall_mean_abs_impact")).alias("lift")))
+
+
 def topic_ranking(dataset: DataFrame, threshold: float = config.RANKING_THRESHOLD) -> DataFrame:
     """topic, posts, rank among posts with |impact| >= threshold."""
     counts = _exploded_topics(dataset, threshold).groupBy("topic").agg(F.count(F.lit(1)).alias("posts"))

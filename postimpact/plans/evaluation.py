@@ -34,3 +34,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decide_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.decide_direction(tb.read_model_outputs(spark, data_dir))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.model_calibration(tb.read_model_outputs(spark, data_dir))

@@ -16,6 +16,7 @@ from postimpact.operators import topics as tp
 from postimpact.operators.features import engineered_columns
 from postimpact.operators.dataset import noise_share as noise_share_of
 from postimpact.plans.common import dataset, labelled, labelled_table
+from postimpact.plans.dataset import multi_symbol_impact as matched_on_every_symbol
 from postimpact.sources import tables as tb
 
 TOPIC_CORRELATION_COLUMNS = ["is_noise", "impact", "abs_impact", "is_politics", "is_trade", "is_crypto",
@@ -115,6 +116,19 @@ def author_impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.author_impact_summary(dataset(spark, data_dir))
 
 
+def topic_impact_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tp.topic_impact_lift(dataset(spark, data_dir))
+
+
+def hourly_impact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.hourly_impact_profile(dataset(spark, data_dir))
+
+
+def symbol_impact_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: how the same clean posts move each instrument."""
+    return rp.symbol_impact_comparison(matched_on_every_symbol(spark, data_dir))
+
+
 def daily_topic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.daily_topic_impact(dataset(spark, data_dir))
 

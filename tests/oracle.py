@@ -60,8 +60,13 @@ def diff(spark_rows, duck_rows, limit: int = 5):
     return only_spark, only_duck
 
 
-def close_rows(spark_rows, duck_rows, rel: float = 1e-6) -> bool:
-    """Row lists equal after sorting, floats within a relative tolerance."""
+def close_rows(spark_rows, duck_rows, rel: float = 1e-6, digits: int = 6) -> bool:
+    """Row lists equal after sorting, floats within a relative tolerance.
+
+    Values were rounded to ``digits`` places, so two floats that differ only in the
+    last bits can land one unit apart; that unit is allowed as well.
+    """
+    unit = 1.5 * 10.0 ** -digits
     if len(spark_rows) != len(duck_rows):
         return False
     sa, sb = sorted(spark_rows, key=_key), sorted(duck_rows, key=_key)
@@ -70,7 +75,7 @@ def close_rows(spark_rows, duck_rows, rel: float = 1e-6) -> bool:
             return False
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=unit):
                     return False
             elif x != y:
                 return False
