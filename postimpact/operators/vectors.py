@@ -21,7 +21,10 @@ from postimpact.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if
 from postimpact.operators.dataset import COMPLETE_CTE
 from postimpact.session import new_work_dir
 
-SPLIT_BUCKETS = 64
+# Hash buckets per class in the split.  Each (class, bucket) is one window partition,
+# so with 4096 buckets a class of ten billion posts ranks about 2.5 million rows per
+# window; the offset table stays at classes x buckets rows.
+SPLIT_BUCKETS = 4096
 TOKEN_PATTERN = r"\w\w+"
 
 
