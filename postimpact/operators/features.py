@@ -312,3 +312,55 @@ SELECT post_id,
   CAST(coalesce(len(list_filter({_TOKENS_SQL}, lambda w: length(w) > 2 AND regexp_matches(w, '[A-Za-z]')
     AND NOT regexp_matches(w, '[a-z]'))) > 0, false) AS INTEGER) AS has_all_caps_word
 FROM labelled"""
+
+# Scoring-time features: requests (one per request_id; null text is empty).
+_REQUEST_LETTERS_CTE = rf"""requests AS (SELECT DISTINCT request_id, coalesce(text, '') AS text FROM score_requests),
+letters AS (
+  SELECT request_id, regexp_replace(lower(text), '[^a-z{tx.WS_CHARS}]', '', 'g') AS letters FROM requests
+)"""
+
+TOKEN_KEYWORD_COUNTS_SQL = rf"""WITH {_REQUEST_LETTERS_CTE},
+request_tokens AS (
+  SELECT request_id, unnest(list_filter(regexp_split_to_array(letters, '{tx.WS}+'), lambda w: w <> '')) AS token
+  FROM letters
+),
+token_terms AS (SELECT DISTINCT lexicon, lower(term) AS term FROM lexicon
+                WHERE lexicon IN ('token_economy', 'token_politics') AND term IS NOT NULL)
+SELECT l.request_id,
+  CAST(count(k.term) FILTER (WHERE k.lexicon = 'token_economy') AS INTEGER) AS economy_token_count,
+  CAST(count(k.term) FILTER (WHERE k.lexicon = 'token_politics') AS INTEGER) AS politics_token_count
+FROM letters l LEFT JOIN request_tokens t USING (request_id) LEFT JOIN token_terms k ON t.token = k.term
+GROUP BY l.request_id"""
+
+TOPIC_MENTION_FLAGS_SQL = f"""WITH {_REQUEST_LETTERS_CTE},
+mentions AS (SELECT label, lower(term) AS term FROM lexicon WHERE lexicon = 'mention')
+SELECT r.request_id, m.label, CAST(bool_or(contains(lower(r.text), m.term)) AS INTEGER) AS flag
+FROM requests r CROSS JOIN mentions m
+GROUP BY r.request_id, m.label"""
+
+TOP_TOPIC_FEATURES_SQL = f"""WITH {COMPLETE_CTE},
+post_labels AS (SELECT coalesce(array_to_string(topics, ','), '') AS label, ts, post_id FROM labelled),
+earliest AS (
+  SELECT label, ts AS first_ts, post_id AS first_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY label ORDER BY ts, post_id) AS k FROM post_labels) WHERE k = 1
+),
+label_counts AS (
+  SELECT c.label, c.posts, e.first_ts, e.first_id
+  FROM (SELECT label, count(*) AS posts FROM post_labels GROUP BY label) c JOIN earliest e USING (label)
+),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY posts DESC, first_ts, first_id) AS INTEGER) AS rank, label, posts
+  FROM label_counts
+)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+SENTIMENT_POLARITY_SQL = rf"""WITH {COMPLETE_CTE},
+raw_tokens AS (
+  SELECT post_id, unnest(list_filter(regexp_split_to_array(lower(substring(coalesce(clean_text, ''), 1, 1000)),
+                                                           '{tx.WS}+'), lambda w: w <> '')) AS raw
+  FROM labelled
+),
+post_tokens AS (SELECT post_id, regexp_replace(raw, '^[.,!?]+|[.,!?]+$', '', 'g') AS word FROM raw_tokens)
+SELECT l.post_id, coalesce(avg(p.polarity), 0.0) AS sentiment
+FROM labelled l LEFT JOIN post_tokens t USING (post_id) LEFT JOIN polarity_lexicon p ON p.word = t.word
+GROUP BY l.post_id"""

@@ -230,3 +230,21 @@ edges AS (
 SELECT e.bin, e.lower, e.upper, count(v.x) AS posts
 FROM edges e LEFT JOIN vals v ON v.x >= e.lower AND (v.x < e.upper OR e.bin = 49)
 GROUP BY e.bin, e.lower, e.upper"""
+
+PROFILE_COLUMNS_SQL = f"""WITH {COMPLETE_CTE},
+c AS (
+  SELECT count(*) AS n,
+    count(*) FILTER (WHERE post_id IS NULL) AS post_id, count(*) FILTER (WHERE ts IS NULL) AS ts,
+    count(*) FILTER (WHERE clean_text IS NULL) AS clean_text, count(*) FILTER (WHERE topics IS NULL) AS topics,
+    count(*) FILTER (WHERE is_noise IS NULL) AS is_noise,
+    count(*) FILTER (WHERE impact IS NULL OR isnan(impact)) AS impact,
+    count(*) FILTER (WHERE target IS NULL) AS target
+  FROM labelled
+)
+SELECT 'post_id' AS "column", 'bigint' AS type, post_id AS nulls, n AS rows FROM c
+UNION ALL SELECT 'ts', 'timestamp', ts, n FROM c
+UNION ALL SELECT 'clean_text', 'string', clean_text, n FROM c
+UNION ALL SELECT 'topics', 'array<string>', topics, n FROM c
+UNION ALL SELECT 'is_noise', 'int', is_noise, n FROM c
+UNION ALL SELECT 'impact', 'double', impact, n FROM c
+UNION ALL SELECT 'target', 'int', target, n FROM c"""
