@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from postimpact import config
 from postimpact.functions import text as tx
-from postimpact.functions.lexicon import MAX_TERMS, labelled_terms, terms
+from postimpact.functions.lexicon import labelled_terms, terms
 from postimpact.functions.sizing import broadcast_if_small
 from postimpact.functions.time import utc_hour, utc_weekday
 from postimpact.operators.dataset import COMPLETE_CTE
@@ -169,23 +169,18 @@ def sentiment_scores(labelled: DataFrame, polarity: DataFrame,
 
     The text's first ``prefix_chars`` characters are lower-cased and split on white
     space; ``. , ! ?`` are stripped from token ends.  Repeats count each time; 0.0 when
-    no token is in the lexicon.  A lexicon of proven small size is compiled into a map
-    literal and scored row by row; a larger one is broadcast-joined or shuffled.
+    no token is in the lexicon.  Tokens are exploded (a post without tokens keeps one
+    empty row), left-joined to the lexicon, broadcast when its size is proven small,
+    and averaged per post; the average is pre-aggregated map-side, so one partial row
+    per post and task reaches the shuffle.  (A lexicon compiled into a map literal
+    would be searched linearly for every token.)
     """
     toks = F.transform(tx.tokens(F.lower(F.substring(F.coalesce(F.col("clean_text"), F.lit("")), 1, prefix_chars))),
                        lambda t: F.regexp_replace(t, r"^[.,!?]+|[.,!?]+$", ""))
-    rows = polarity.select("word", "polarity").limit(MAX_TERMS + 1).collect()
-    if len(rows) <= MAX_TERMS:
-        lookup = F.create_map(*[x for r in rows for x in (F.lit(r["word"]), F.lit(float(r["polarity"])))]) \
-            if rows else F.create_map().cast("map<string,double>")
-        found = F.filter(F.transform(toks, lambda t: F.try_element_at(lookup, t)), lambda v: v.isNotNull())
-        total = F.aggregate(found, F.lit(0.0), lambda acc, v: acc + v)
-        score = F.when(F.size(found) > 0, total / F.size(found)).otherwise(F.lit(0.0))
-        return labelled.select("post_id", score.alias("sentiment"))
-    words = labelled.select("post_id", F.explode(toks).alias("word"))
-    scored = (words.join(broadcast_if_small(polarity.select("word", "polarity")), "word")
-              .groupBy("post_id").agg(F.avg("polarity").alias("s")))
-    return (labelled.select("post_id").join(scored, "post_id", "left")
+    words = labelled.select("post_id", F.explode_outer(toks).alias("word"))
+    lexicon = broadcast_if_small(polarity.select("word", "polarity"))
+    return (words.join(lexicon, "word", "left")
+            .groupBy("post_id").agg(F.avg("polarity").alias("s"))
             .select("post_id", F.coalesce("s", F.lit(0.0)).alias("sentiment")))
 
 
