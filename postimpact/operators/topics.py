@@ -63,13 +63,16 @@ def topic_flags(dataset: DataFrame, names: dict[str, str] | None = None) -> Data
             .withColumn("is_news_trade", (not_noise & (F.col("is_trade") == 1)).cast("int")))
 
 
+def topic_entries(topics="topics") -> Column:
+    """A post's distinct topic entries, white space stripped: each counts once per post."""
+    return F.array_distinct(F.transform(tx.col_of(topics), lambda t: tx.strip_ws(t)))
+
+
 def _exploded_topics(dataset: DataFrame, threshold: float | None) -> DataFrame:
     rows = dataset
     if threshold is not None:
         rows = rows.where(F.abs("impact") >= threshold)
-    # Each distinct trimmed entry counts once per post.
-    entries = F.array_distinct(F.transform("topics", lambda t: tx.strip_ws(t)))
-    return rows.select("*", F.explode(entries).alias("topic"))
+    return rows.select("*", F.explode(topic_entries()).alias("topic"))
 
 
 def topic_impact_lift(dataset: DataFrame) -> DataFrame:
@@ -81,8 +84,7 @@ def topic_impact_lift(dataset: DataFrame) -> DataFrame:
     each of its distinct topics plus one entry flagged as the whole, so the overall
     mean is computed beside the topic means without a second pass.
     """
-    entries = F.array_distinct(F.transform("topics", lambda t: tx.strip_ws(t)))
-    keyed = F.concat(F.transform(entries, lambda t: F.struct(F.lit(False).alias("whole"), t.alias("topic"))),
+    keyed = F.concat(F.transform(topic_entries(), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("topic"))),
                      F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("topic"))))
     groups = (dataset.select(F.abs("impact").alias("a"), F.explode(keyed).alias("k"))
               .groupBy("k.whole", "k.topic")
