@@ -123,6 +123,16 @@ def attach_market_impact(posts: DataFrame, returns: DataFrame, symbol: str | Non
                     F.col("b.ret").alias("impact")))
 
 
+def next_bar_returns(returns: DataFrame) -> DataFrame:
+    """symbol, bar_ts, next_ret: the return of the bar that follows each bar.
+
+    A bar's successor is the bar whose previous bar it is, so this is an equi-join key
+    (prev_ts) rather than a window: no ordering of a whole symbol in one task.
+    """
+    return (returns.where(F.col("prev_ts").isNotNull())
+            .select("symbol", F.col("prev_ts").alias("bar_ts"), F.col("ret").alias("next_ret")))
+
+
 def context_window(dataset: DataFrame, padding_days: int = config.CONTEXT_PADDING_DAYS):
     """(start, end) instants: midnight UTC of date(min ts - pad) to midnight of date(max ts + pad).
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postimpact import config
+from postimpact.operators import cleaning as cl
 from postimpact.operators import labels as lb
 from postimpact.operators import market as mk
 from postimpact.operators import reports as rp
@@ -129,6 +130,14 @@ def symbol_impact_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.symbol_impact_comparison(matched_on_every_symbol(spark, data_dir))
 
 
+def author_lead_lag(spark: SparkSession, data_dir: str, symbol: str = config.MAIN_SYMBOL) -> DataFrame:
+    """Per author: the move of the matched bar against the move of the bar after it."""
+    bars = tb.read_bars(spark, data_dir).where(F.col("symbol") == symbol)
+    returns = mk.bar_returns_detail(bars)
+    matched = mk.attach_market_impact(cl.clean_posts(tb.read_posts(spark, data_dir)), returns, symbol)
+    return rp.author_lead_lag(matched, mk.next_bar_returns(returns))
+
+
 def daily_topic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.daily_topic_impact(dataset(spark, data_dir))
 
