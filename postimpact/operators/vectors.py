@@ -162,21 +162,24 @@ def word_tokens(text_col="clean_text"):
 
 def mean_word_vectors(labelled: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """post_id, vector (array<double>): mean vector of the post's known tokens, repeats
-    counted; d zeros when no token is known."""
+    counted; d zeros when no token is known.
+
+    One pass: tokens are exploded (a post without tokens keeps one empty row),
+    left-joined to the vectors (broadcast under a checked byte bound) and summed per
+    post with map-side partial sums, so a post without known tokens still gets its row.
+    """
     dim_row = word_vectors.select(F.size("vector").alias("d")).first()
     dim = int(dim_row["d"]) if dim_row else 0
     # A row holds a word and ``dim`` floats (boxed in the join's hash table).
     vecs = broadcast_if_small(word_vectors.select("word", "vector"), row_bytes=64 + 16 * max(dim, 1))
-    toks = labelled.select("post_id", F.explode(word_tokens()).alias("word"))
-    dims = F.sequence(F.lit(0), F.lit(dim - 1))
-    sums = (toks.join(vecs, "word")
+    toks = labelled.select("post_id", F.explode_outer(word_tokens()).alias("word"))
+    sums = (toks.join(vecs, "word", "left")
             .groupBy("post_id")
-            .agg(F.count(F.lit(1)).alias("k"),
+            .agg(F.count("vector").alias("k"),
                  *[F.sum(F.col("vector")[i].cast("double")).alias(f"s{i}") for i in range(dim)]))
-    means = sums.select("post_id", F.array(*[F.col(f"s{i}") / F.col("k") for i in range(dim)]).alias("mean"))
-    zeros = F.transform(dims, lambda _: F.lit(0.0))
-    return (labelled.select("post_id").join(means, "post_id", "left")
-            .select("post_id", F.coalesce("mean", zeros).alias("vector")))
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    means = F.array(*[F.col(f"s{i}") / F.col("k") for i in range(dim)]) if dim else zeros
+    return sums.select("post_id", F.when(F.col("k") > 0, means).otherwise(zeros).alias("vector"))
 
 
 def standardize_long(features: DataFrame, split: DataFrame, exclude=("post_id", "target")) -> DataFrame:

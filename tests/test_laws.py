@@ -179,3 +179,13 @@ def test_sentence_embeddings_are_unit_vectors(small_labelled):
 def test_word_vectors_table_has_one_width(spark, data_root):
     wv = tb.read_word_vectors(spark, os.path.join(data_root, "sf0.001"))
     assert wv.select(F.size("vector").alias("d")).distinct().count() == 1
+
+
+def test_mean_word_vectors_keeps_posts_without_known_words(spark):
+    # Made-up posts: known words, only unknown words, and an empty text.
+    posts = spark.createDataFrame([(1, "Tax cut tax"), (2, "zzz qqq"), (3, "")], "post_id long, clean_text string")
+    wv = spark.createDataFrame([("tax", [1.0, 2.0]), ("cut", [4.0, 8.0])], "word string, vector array<float>")
+    got = {r.post_id: r.vector for r in vc.mean_word_vectors(posts, wv).collect()}
+    assert got == {1: [2.0, 4.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}
+    empty = spark.createDataFrame([], "word string, vector array<float>")
+    assert {r.post_id: r.vector for r in vc.mean_word_vectors(posts, empty).collect()} == {1: [], 2: [], 3: []}
