@@ -48,7 +48,7 @@ def strip_urls(c) -> Column:
 
 def normalize_text(c) -> Column:
     """Keep ASCII letters, digits, white space and ``. , ! ?``; strip the ends; keep case."""
-    return strip_ws(F.regexp_replace(col_of(c), rf"[^A-Za-z0-9.,!?{WS_CHARS}]", ""))
+    return strip_ws(F.regexp_replace(col_of(c), rf"[^A-Za-z0-9.,!?{WS_CHARS}]+", ""))
 
 
 def letters_only(c) -> Column:
