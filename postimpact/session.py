@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_spark(app_name: str = "postimpact", master: str | None = None,
@@ -37,29 +35,27 @@ def get_spark(app_name: str = "postimpact", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can read and write: the session's checkpoint directory.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only a local session without one
-    gets a fresh folder of its own; a cluster session without one is an error, because
-    a machine-local folder is not visible to the executors.
+    The cluster names it in ``spark.checkpoint.dir``.  A session without that setting
+    uses a folder inside its warehouse, which executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-            current = sc.getCheckpointDir()
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="postimpact-"))
-        current = sc.getCheckpointDir()
-    return current
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run's output."""
-    base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a fresh, uniquely named folder under the shared folder; Spark creates it on write."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    The rows are computed once, later steps do not repeat the work behind them, and
+    they survive the loss of any executor.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
