@@ -161,4 +161,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
             score = pa.array(shared.value.score(batch.column(at)), type=pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, score], names=[*names, column])
 
-    return docs.mapInArrow(scored, StructType(docs.schema.fields).add(column, DoubleType()))
+    return docs.mapInArrow(scored, StructType(list(docs.schema.fields)).add(column, DoubleType()))
