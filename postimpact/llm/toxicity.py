@@ -132,18 +132,19 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 12, rate: float = 600
     return ToxicityModel(embedding @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 2500) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 2000) -> ToxicityModel:
     """Fit on at most ``per_label`` labelled documents of each label among the ``usable`` ones.
 
     The documents are those with the smallest hash of their id, the same at every run.
     Documents without text and labels other than 0 and 1 teach nothing.
     """
-    known = (docs.where(usable & F.col("text").isNotNull()).select("doc_id", "text")
-             .join(labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"))
-    rows = [row for label in (0, 1) for row in
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(per_label).select("text", "toxic").toLocalIterator()]
-    return fit([r.text for r in rows], np.array([r.toxic for r in rows], dtype=np.int64))
+    marked = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .join(docs.where(usable & F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_semi"))
+    chosen = [marked.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+              for label in (0, 1)]
+    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic").toLocalIterator()
+    rows = sorted((row.toxic, row.text) for row in rows if row.text is not None)
+    return fit([text for _, text in rows], np.array([toxic for toxic, _ in rows], dtype=np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
