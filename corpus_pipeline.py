@@ -9,6 +9,10 @@ from postimpact.session import written
 
 STAGES = [
     ("toxicity", jobs.drop_toxic),
+    ("line dedup", jobs.drop_repeated_lines),
+    ("near dedup", jobs.drop_near_duplicates),
+    ("source mix", jobs.take_mix),
+    ("tokens", jobs.encode_tokens),
 ]
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postimpact.llm.bpe import encode_documents
+from postimpact.llm.line_dedup import dedup_lines
 from postimpact.llm.minhash import near_duplicates
+from postimpact.llm.mixing import mix_sources
 from postimpact.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -32,7 +37,50 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of 150% of all words, weighted 5, 2, 1 by source, takes each document."""
+    return (mix_sources(read(spark, data_dir, "documents").select("doc_id", "source", "text"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the multi-line passages that an earlier document holds."""
+    return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded with the word-piece vocabulary."""
+    return encode_documents(read(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the model, trained on all labelled ones, scores under 0.7."""
     model = train_toxicity(docs, read(spark, data_dir, "labels"), F.lit(True))
     return score_toxicity(docs, model, "toxicity").where("toxicity < 0.7").select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Remove repeated multi-line passages from the texts."""
+    return dedup_lines(docs).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares at least 80% of its five-word shingles."""
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    return docs.where("doc_id is null").unionByName(docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi"))
+
+
+def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take each document as often as the source mix does: not at all, once or twice."""
+    mixed = mix_sources(docs).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every document of the mix."""
+    return encode_documents(docs, tokenizer_file(), tokens=True)
