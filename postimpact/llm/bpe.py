@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 # Words kept with their tokens in each task's process; the store is emptied when full.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 500_000
 _NEVER = 1 << 60
 
