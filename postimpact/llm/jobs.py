@@ -11,6 +11,7 @@ from postimpact.llm.bpe import encode_documents
 from postimpact.llm.line_dedup import dedup_lines
 from postimpact.llm.minhash import near_duplicates
 from postimpact.llm.mixing import mix_sources
+from postimpact.llm.secrets import scan_secrets
 from postimpact.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -53,6 +54,12 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return encode_documents(read(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, with the number that only its owner holds."""
+    return (scan_secrets(read(spark, data_dir, "documents")).withColumn("base_sha256", F.sha2("base_spans", 256))
+            .select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_example", "most_places"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
