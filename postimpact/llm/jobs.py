@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postimpact.llm.bpe import encode_documents
+from postimpact.llm.embedding_dedup import near_duplicate_vectors
+from postimpact.llm.graph_search import nearest_neighbours
 from postimpact.llm.line_dedup import dedup_lines
 from postimpact.llm.minhash import near_duplicates
 from postimpact.llm.mixing import mix_sources
@@ -60,6 +62,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_live", "n_example", "most_places"))
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of at least 0.98."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    rows = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
