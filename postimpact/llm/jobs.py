@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postimpact.llm.bpe import encode_documents
 from postimpact.llm.embedding_dedup import near_duplicate_vectors
 from postimpact.llm.graph_search import nearest_neighbours
+from postimpact.llm.language import identify_language, train_language
 from postimpact.llm.line_dedup import dedup_lines
 from postimpact.llm.minhash import near_duplicates
 from postimpact.llm.mixing import mix_sources
@@ -73,6 +74,14 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that learned from three quarters of those with a known one."""
+    docs = read(spark, data_dir, "documents")
+    held_out = id_remainder(4) == 2
+    found = identify_language(docs.select("doc_id", "text"), train_language(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
