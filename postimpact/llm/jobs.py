@@ -14,6 +14,7 @@ from postimpact.llm.language import identify_language, train_language
 from postimpact.llm.line_dedup import dedup_lines
 from postimpact.llm.minhash import near_duplicates
 from postimpact.llm.mixing import mix_sources
+from postimpact.llm.repeats import remove_repeats
 from postimpact.llm.secrets import scan_secrets
 from postimpact.llm.toxicity import score_toxicity, train_toxicity
 
@@ -82,6 +83,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def documents_without_copied_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    gone = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return (remove_repeats(read(spark, data_dir, "documents"))
+            .select("doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+                    F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
