@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postimpact.functions.sizing import broadcast_if_small
 from postimpact.llm.components import connected_components
 from postimpact.llm.flat import Piece, Prints, mix, pieces, words
 from postimpact.session import written
@@ -152,7 +153,7 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     central = entries.groupBy("key").agg(F.sum("n").alias("weight"))
     entries = written(entries.drop("n").join(central, "key"), "buckets")
     wanted = entries.select(F.col("member").alias("doc_id")).distinct()
-    sets = written(full_sets(docs.join(wanted, "doc_id", "left_semi"), size)
+    sets = written(full_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), size)
                    .join(entries.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "sets")
     entries = entries.select("band", "key", "weight", "n_shingles", F.col("key").alias("group"),
                              F.lit(False).alias("closed"))
