@@ -96,17 +96,21 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 12, rate: float = 600
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 4.0 if len(toxic) and toxic[0] else -4.0)
     parts, rng = [], np.random.RandomState(seed)
-    for piece in pieces(pa.array(texts, type=pa.large_string())):
+    for piece in pieces(pa.array(texts, type=pa.large_string()), 1 << 19):
         codes, begins, text = passages(piece)
         parts.append((codes.astype(np.uint16), np.diff(begins), text + piece.first))
     codes = np.concatenate([p[0] for p in parts])
     sizes, owner = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
+    del parts
     begins = np.concatenate([[0], np.cumsum(sizes)])
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
     for epoch in range(epochs):
         weights = embedding @ (layer[:, 1] - layer[:, 0])
-        means = np.add.reduceat(weights[codes], begins[:-1]) / (sizes + NEUTRAL) if epoch else rng.rand(len(sizes))
+        means = rng.rand(len(sizes))
+        for part in np.array_split(np.arange(len(sizes)), len(sizes) // 4096 + 1) if epoch else []:
+            inside = codes[begins[part[0]]:begins[part[-1] + 1]]
+            means[part] = np.add.reduceat(weights[inside], begins[part] - begins[part[0]]) / (sizes[part] + NEUTRAL)
         order = np.lexsort((means, owner))  # each text trains by the passage that now decides its score
         last = np.flatnonzero(np.append(owner[order][1:] != owner[order][:-1], True))
         chosen = order[last]
