@@ -17,6 +17,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 # Words kept with their tokens in each task's process; the store is emptied when full.
 CACHED_WORDS = 300_000
 CACHED_PAIRS = 500_000
+# Documents whose tokens are held at once.
+SLICE_ROWS = 200
 _NEVER = 1 << 60
 
 
@@ -209,17 +212,17 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, tokens: bool = False)
             _LOADED[name] = Transducer(SparkFiles.get(name))
         coder = _LOADED[name]
         for batch in batches:
-            counts, hashes, decoded, lists = [], [], [], []
-            for text in batch.column(1):
-                ids, words = coder.encode(text.as_py() or "")
-                counts.append(len(ids) // 4)
-                hashes.append(hashlib.sha256(ids).hexdigest())
-                decoded.append(hashlib.sha256(words.encode()).hexdigest())
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                found = [coder.encode(text.as_py() or "") for text in part.column(1)]
+                counts = np.array([len(ids) // 4 for ids, _ in found], dtype=np.int64)
+                columns = [part.column(0), pa.array(counts),
+                           pa.array([hashlib.sha256(ids).hexdigest() for ids, _ in found], pa.string()),
+                           pa.array([hashlib.sha256(words.encode()).hexdigest() for _, words in found], pa.string())]
                 if tokens:
-                    lists.append(memoryview(ids).cast("I").tolist())
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(hashes, pa.string()),
-                       pa.array(decoded, pa.string()), *([pa.array(lists, pa.list_(pa.int32()))] if tokens else [])]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                    ids = np.frombuffer(b"".join(ids for ids, _ in found), dtype="<i4")
+                    columns.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if tokens else [])]
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(
