@@ -62,6 +62,10 @@ def build_dataset(posts: DataFrame, bars: DataFrame, lexicon: DataFrame,
                          "topics", "is_noise", "impact")
 
 
+# Keeps microseconds, which Spark's own CSV format cuts to milliseconds.
+CSV_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_dataset(dataset: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the dataset table (eight columns, fixed order).
 
@@ -70,7 +74,8 @@ def write_dataset(dataset: DataFrame, path: str, fmt: str = "parquet") -> None:
     out = dataset.select(*DATASET_COLUMNS)
     if fmt == "csv":
         (out.withColumn("topics", F.array_join("topics", ","))
-         .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+         .write.mode("overwrite").option("header", True).option("escape", '"')
+         .option("timestampFormat", CSV_TIMES).csv(path))
     else:
         out.write.mode("overwrite").parquet(path)
 
@@ -81,7 +86,7 @@ def read_dataset(spark, path: str, fmt: str = "parquet") -> DataFrame:
         csv_schema = T.StructType([f if f.name != "topics" else T.StructField("topics", T.StringType())
                                    for f in DATASET_SCHEMA.fields])
         df = (spark.read.schema(csv_schema).option("header", True).option("multiLine", True)
-              .option("escape", '"').csv(path))
+              .option("escape", '"').option("timestampFormat", CSV_TIMES).csv(path))
         return df.withColumn("topics", F.split("topics", ","))
     return spark.read.schema(DATASET_SCHEMA).parquet(path)
 

@@ -17,7 +17,6 @@ shuffle on the bucket and adaptive execution splits hot buckets.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,24 +133,18 @@ def next_bar_returns(returns: DataFrame) -> DataFrame:
 
 
 def context_window(dataset: DataFrame, padding_days: int = config.CONTEXT_PADDING_DAYS):
-    """(start, end) instants: midnight UTC of date(min ts - pad) to midnight of date(max ts + pad).
+    """(start, end): midnight UTC of date(min ts - pad) and of date(max ts + pad), in microseconds.
 
-    Returns None for an empty dataset.  One aggregate row reaches the driver.
+    They are numbers, so the clock of the machine that asks does not matter.  Returns None for an empty dataset.  One aggregate row reaches the driver.
     """
     pad = F.expr(f"INTERVAL {int(padding_days)} DAYS")
-    row = dataset.agg(utc_day_start(F.min("ts") - pad).alias("lo"),
-                      utc_day_start(F.max("ts") + pad).alias("hi")).first()
+    row = dataset.agg(F.unix_micros(utc_day_start(F.min("ts") - pad)).alias("lo"),
+                      F.unix_micros(utc_day_start(F.max("ts") + pad)).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], row["hi"]
 
 
-def _instant_lit(value: _dt.datetime):
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
-    return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
-
-
 def market_context(bars: DataFrame, window, symbol: str = config.MAIN_SYMBOL) -> DataFrame:
     """bar_ts, close, ret: the symbol's bars inside ``window``, returns computed in the window.
 
@@ -161,7 +154,7 @@ def market_context(bars: DataFrame, window, symbol: str = config.MAIN_SYMBOL) ->
         return bars.where(F.lit(False)).select("bar_ts", "close", F.lit(None).cast("double").alias("ret"))
     lo, hi = window
     sel = bars.where((F.col("symbol") == symbol)
-                     & (F.col("bar_ts") >= _instant_lit(lo)) & (F.col("bar_ts") < _instant_lit(hi)))
+                     & (F.col("bar_ts") >= F.timestamp_micros(F.lit(lo))) & (F.col("bar_ts") < F.timestamp_micros(F.lit(hi))))
     return bar_returns_detail(sel).select("bar_ts", "close", "ret")
 
 

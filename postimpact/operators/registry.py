@@ -69,11 +69,16 @@ def load_models(spark: SparkSession, root: str) -> tuple[dict[str, PipelineModel
             status.append((c["model"], c["path"], "loaded", None))
         except Exception as exc:  # a broken model is skipped, the rest still load
             log.warning("model %s could not be loaded: %s", c["model"], exc)
-            status.append((c["model"], c["path"], "failed", str(exc)[:500]))
+            status.append((c["model"], c["path"], "failed", str(exc)))
     table = spark.createDataFrame(status, "model string, path string, status string, error string")
     return loaded, table
 
 
 def best_model_name(spark: SparkSession, root: str) -> str | None:
-    rows = catalog(spark, root).where(F.col("is_best")).select("model").limit(1).collect()
+    """The saved model with the highest weighted F1, then accuracy, then the first by name.
+
+    It follows from the cards alone, so there is one whatever order models were trained in.
+    """
+    rows = (catalog(spark, root).orderBy(F.col("f1_weighted").desc_nulls_last(), F.col("accuracy").desc_nulls_last(), "model")
+            .select("model").limit(1).collect())
     return rows[0]["model"] if rows else None

@@ -163,23 +163,22 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
 def weighted_correlation(df: DataFrame, x: str, y: str, w: str) -> DataFrame:
     """x, y, weight, n, corr: Pearson correlation with weights normalised to sum 1.
 
-    Rows with a null x, y or weight are skipped; null when the weighted variance of
-    either column is 0 or the weights sum to 0.
+    Rows with a null x, y or weight are skipped; null when either column is
+    constant or the weights sum to 0.
     """
     rows = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
                      F.col(w).cast("double").alias("w")).dropna()
-    s = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("swx"),
-                 F.sum(F.col("w") * F.col("y")).alias("swy"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
-                 F.sum(F.col("w") * F.col("y") * F.col("y")).alias("swyy"),
-                 F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"))
-    mx = F.try_divide(F.col("swx"), F.col("sw"))
-    my = F.try_divide(F.col("swy"), F.col("sw"))
-    cov = F.try_divide(F.col("swxy"), F.col("sw")) - mx * my
-    vx = F.try_divide(F.col("swxx"), F.col("sw")) - mx * mx
-    vy = F.try_divide(F.col("swyy"), F.col("sw")) - my * my
-    r = F.when((vx > 1e-15) & (vy > 1e-15), F.try_divide(cov, F.sqrt(vx * vy)))
+    means = rows.agg(F.try_divide(F.sum(F.col("w") * F.col("x")), F.sum("w")).alias("mx"),
+                     F.try_divide(F.sum(F.col("w") * F.col("y")), F.sum("w")).alias("my")).first()
+    dx, dy = F.col("x") - F.lit(means["mx"]), F.col("y") - F.lit(means["my"])
+    s = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("w") * dx * dy).alias("cov"), F.sum(F.col("w") * dx * dx).alias("vx"),
+        F.sum(F.col("w") * dy * dy).alias("vy"), (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"))
+    r = F.when(F.col("x_varies") & F.col("y_varies"),
+               F.try_divide(F.col("cov"), F.sqrt(F.col("vx")) * F.sqrt(F.col("vy"))))
     return s.select(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit(w).alias("weight"), "n",
-                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("corr"))
+                    F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("corr"))
 
 
 def approx_quantiles(df: DataFrame, col: str = "impact",
@@ -193,10 +192,6 @@ def approx_quantiles(df: DataFrame, col: str = "impact",
     return agg.select(F.explode(rows).alias("r"), "n").select("r.p", "r.value", "n")
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 # Reference SQL (DuckDB) over the labelled rows (see ``operators.dataset``).
 DESCRIBE_IMPACT_SQL = f"""WITH {COMPLETE_CTE}
 SELECT count(impact) AS n, avg(impact) AS mean, stddev_samp(impact) AS std, min(impact) AS min,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postimpact import config
@@ -12,7 +10,6 @@ from postimpact.operators.labels import label_direction
 from postimpact.session import written
 from postimpact.sources import tables as tb
 
-log = logging.getLogger("postimpact")
 
 
 def dataset(spark: SparkSession, data_dir: str, symbol: str = config.MAIN_SYMBOL) -> DataFrame:
@@ -31,7 +28,6 @@ def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(labelled(spark, data_dir), "labelled")
 
 
-def report(name: str, df: DataFrame, limit: int = 50) -> None:
-    """Log a small summary table (already aggregated; at most ``limit`` rows)."""
-    rows = df.limit(limit).collect()
-    log.info("%s: %s", name, [r.asDict() for r in rows])
+def report(df: DataFrame, path: str) -> None:
+    """Write a summary table, whole, beside the job's output."""
+    df.write.mode("overwrite").parquet(path)

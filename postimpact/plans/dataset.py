@@ -53,11 +53,11 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every rejected post with its reason to a quarantine table; log counts per reason."""
+    """Write every rejected post with its reason to a quarantine table; write counts per reason."""
     out = out_dir or new_work_dir(spark, "quarantine")
     cl.post_rejections(tb.read_posts(spark, data_dir)).write.mode("overwrite").parquet(out)
     quarantine = spark.read.parquet(out)
-    report("rejections per reason", cl.rejection_counts(quarantine))
+    report(cl.rejection_counts(quarantine), f"{out}-counts")
     return quarantine
 
 
@@ -65,12 +65,12 @@ def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.bar_returns(tb.read_bars(spark, data_dir))
 
 
-def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars failing a check; counts per check and symbol are logged."""
+def validate_price_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bars failing a check; counts per check and symbol are written to ``out_dir``."""
     problems = mk.validate_price_bars(
         tb.read_named(spark, data_dir, "price_bars").select("symbol", "bar_ts", "close")
         .unionByName(tb.read_named(spark, data_dir, "index_bars").select("symbol", "bar_ts", "close")))
-    report("bar checks per symbol", mk.check_counts(problems), limit=1000)
+    report(mk.check_counts(problems), out_dir or new_work_dir(spark, "bar-checks"))
     return problems
 
 
@@ -87,11 +87,11 @@ def multi_symbol_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_post_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dataset, write it as a table, log the noise / signal split, return the table."""
+    """Build the dataset, write it as a table, write the noise / signal split beside it, return the table."""
     out = out_dir or new_work_dir(spark, "dataset")
     write_dataset(dataset(spark, data_dir), out)
     table = read_dataset(spark, out)
-    report("noise share", noise_share(table))
+    report(noise_share(table), f"{out}-noise-share")
     return table
 
 

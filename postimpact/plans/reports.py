@@ -217,16 +217,12 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """section, item, value: the market analytics run in one table.
 
     High-impact posts, market context, shocks, topic ranking, topic correlations and
-    the overview.  Returns no rows when there are fewer than two high-impact posts or
-    no bars in the context.
+    the overview.  Every section is always there; correlations that are undefined for
+    want of posts are null or absent.
     """
     data = dataset(spark, data_dir).cache()
-    high = rp.high_impact_posts(data)
-    n_high = high.count()
     window = mk.context_window(data)
     context = mk.market_context(tb.read_bars(spark, data_dir), window).cache()
-    if n_high < 2 or context.limit(1).count() == 0:
-        return spark.createDataFrame([], REPORT_SCHEMA)
     flags = tp.topic_flags(data).withColumn("abs_impact", F.abs("impact")) \
         .where(F.col("abs_impact") >= config.HIGH_IMPACT_THRESHOLD)
     parts = [
