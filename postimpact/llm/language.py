@@ -47,8 +47,17 @@ def word_features(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features, first, np.bincount(text, minlength=piece.n)
 
 
-def marginals(scores: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over many texts at once: each word's probabilities, and expected moves."""
+def stretches(counts: np.ndarray, most: int = 1000) -> np.ndarray:
+    """Word counts of the chains that texts are read in: a longer text makes several of at most ``most`` words."""
+    chains = -(-counts // most)
+    lengths = np.full(int(chains.sum()), most)
+    some = counts > 0
+    lengths[np.cumsum(chains)[some] - 1] = (counts - (chains - 1) * most)[some]
+    return lengths
+
+
+def messages(scores: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over many chains at once: each word's own weight, and what comes from before and after it."""
     begins, order = np.cumsum(counts) - counts, np.argsort(-counts, kind="stable")
     going = np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), side="right")
     here, step = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(moves)
@@ -61,13 +70,24 @@ def marginals(scores: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> tupl
         rows = begins[order[:going[t]]] + t
         now = (here[rows] * backward[rows]) @ step.T
         backward[rows - 1] = now / now.sum(axis=1, keepdims=True)
+    return here, forward, backward
+
+
+def chances_of(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """Each word's probability of each language."""
     both = forward * backward
-    later = np.ones(len(scores), dtype=bool)
-    later[begins[counts > 0]] = False
+    return both / both.sum(axis=1, keepdims=True)
+
+
+def expected_moves(here: np.ndarray, forward: np.ndarray, backward: np.ndarray, counts: np.ndarray,
+                   moves: np.ndarray) -> np.ndarray:
+    """How often the model expects each pair of languages on neighbouring words."""
+    later = np.ones(len(here), dtype=bool)
+    later[(np.cumsum(counts) - counts)[counts > 0]] = False
     later = np.flatnonzero(later)
-    ahead = here[later] * backward[later]
-    scale = np.einsum("ni,ij,nj->n", forward[later - 1], step, ahead) if len(later) else np.ones(0)
-    return both / both.sum(axis=1, keepdims=True), step * (forward[later - 1].T @ (ahead / scale[:, None]))
+    step, ahead = np.exp(moves), here[later] * backward[later]
+    scale = ((forward[later - 1] @ step) * ahead).sum(axis=1, keepdims=True)
+    return step * (forward[later - 1].T @ (ahead / scale))
 
 
 @dataclass
@@ -81,7 +101,8 @@ class LanguageModel:
         features, first, counts = word_features(piece)
         if not len(first):
             return np.zeros((0, len(self.languages))), counts
-        return marginals(np.add.reduceat(self.weights[features], first), counts, self.moves)[0], counts
+        _, forward, backward = messages(np.add.reduceat(self.weights[features], first), stretches(counts), self.moves)
+        return chances_of(forward, backward), counts
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's main language and its share of the words; ``und`` and 0 without letters."""
@@ -123,13 +144,14 @@ def fit(texts: list[str], langs: list[str], epochs: int = 4, stretches: int = 80
             features, first, counts = word_features(piece)
             truth = np.repeat([cut[i][1] for i in batch], counts)
             pairs = np.add.reduceat(counts, np.arange(0, len(counts), 2))
-            chances, expected = marginals(np.add.reduceat(weights[features], first), pairs, moves)
-            error = (np.eye(len(languages))[truth] - chances).astype(np.float32)
+            here, forward, backward = messages(np.add.reduceat(weights[features], first), pairs, moves)
+            error = (np.eye(len(languages))[truth] - chances_of(forward, backward)).astype(np.float32)
             np.add.at(weights, features, 0.05 * np.repeat(error, np.diff(np.append(first, len(features))), axis=0))
             inner = np.ones(len(truth), dtype=bool)
             inner[(np.cumsum(pairs) - pairs)[pairs > 0]] = False
             inner = np.flatnonzero(inner)
-            np.add.at(expected := -expected, (truth[inner - 1], truth[inner]), 1)
+            expected = -expected_moves(here, forward, backward, pairs, moves)
+            np.add.at(expected, (truth[inner - 1], truth[inner]), 1)
             moves += (0.5 * expected / len(truth)).astype(np.float32)
     return LanguageModel(languages, weights, moves)
 
