@@ -1,13 +1,14 @@
 """Jobs that split, vectorise, train, tune, compare and save models.
 
-Models are kept in a registry folder under the shared folder, one per input folder, so
-that scoring jobs reuse the models a training job saved instead of training again.
+Models are kept in a registry folder inside the session's warehouse, one per input folder,
+so that scoring jobs, also those of later sessions, reuse them instead of training again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from postimpact.operators import evaluation as ev
 from postimpact.operators import features as ft
 from postimpact.operators import registry as rg
+from postimpact.operators import stages as sg
 from postimpact.operators import training as tr
 from postimpact.operators import vectors as vc
 from postimpact.plans.common import labelled, labelled_table
 from postimpact.plans.reports import exploratory_report
-from postimpact.session import new_work_dir, shared_dir
+from postimpact.session import new_work_dir
 from postimpact.sources import tables as tb
 
 log = logging.getLogger("postimpact")
@@ -31,20 +33,16 @@ METRIC_SCHEMA = "model string, train_rows bigint, test_rows bigint, accuracy dou
 def registry_root(spark: SparkSession, data_dir: str) -> str:
     """Registry folder of the models trained on ``data_dir``."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/registry-{key}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/registry-{key}"
 
 
-def prepare(spark: SparkSession, data_dir: str, work: str | None = None, weighting: str = "balanced",
-            need_vectors: bool = True) -> tr.TrainingInputs:
-    """Write the training rows (split, folds, labels, weights) and the word vector table."""
+def prepare(spark: SparkSession, data_dir: str, work: str | None = None, weighting: str = "balanced") -> tr.TrainingInputs:
+    """Write the training rows (split, folds, labels, weights), and the word vectors beside the saved models."""
     work = work or new_work_dir(spark, "training")
     rows = tr.training_rows(labelled_table(spark, data_dir), f"{work}/rows", weighting=weighting).cache()
-    vectors_path = None
-    if need_vectors:
-        vectors_path = f"{work}/word_vectors"
-        tb.read_word_vectors(spark, data_dir).write.mode("overwrite").parquet(vectors_path)
-    wsum = rows.where(~F.col("is_test")).agg(F.sum("weight")).first()[0] or 0.0
-    return tr.TrainingInputs(rows, tb.read_lexicon(spark, data_dir), vectors_path, float(wsum))
+    vectors_path = f"{registry_root(spark, data_dir)}/word_vectors/{uuid.uuid4().hex[:12]}"
+    tb.read_word_vectors(spark, data_dir).write.parquet(vectors_path)
+    return tr.TrainingInputs(rows, tb.read_lexicon(spark, data_dir), vectors_path)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +82,8 @@ def _metric_rows(spark: SparkSession, inputs: tr.TrainingInputs, trained: list[t
 
 def _save(spark: SparkSession, root: str, trained: list[tr.TrainedModel], best: str | None = None) -> None:
     for t in trained:
-        features = [s.getOutputCol() for s in t.model.stages if hasattr(s, "getOutputCol")
-                    and s.hasParam("outputCol")]
+        features = ["text", *(c for s in t.model.stages if isinstance(s, sg.NumericFeaturesModel)
+                              for c in s.getOrDefault(s.inputCols))]
         rg.save_model(spark, root, t.name, t.model, features, t.metrics["accuracy"], t.metrics["f1_weighted"],
                       is_best=(t.name == best))
 
@@ -152,21 +150,8 @@ def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_text_representations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest on TF-IDF, word vectors and sentence embeddings, balanced and manual weights."""
-    inputs = prepare(spark, data_dir)
-    settings = tr.TrainingSettings()
-    manual = F.create_map(*[x for c, v in settings.manual_weights.items() for x in (F.lit(c), F.lit(float(v)))])
-    out = []
-    for weighting in ("balanced", "manual"):
-        rows = inputs.rows if weighting == "balanced" else inputs.rows.withColumn("weight", manual[F.col("target")])
-        wi = tr.TrainingInputs(rows, inputs.lexicon, inputs.vectors_path, inputs.weight_sum)
-        for rep in ("tfidf", "word_vectors", "embedding"):
-            try:
-                t = tr.fit_one(f"forest_{rep}_{weighting}", tr.comparison_pipeline(rep, wi, settings), wi)
-                out.append((rep, weighting, t.metrics["accuracy"], t.metrics["f1_weighted"]))
-            except Exception as exc:  # a representation that cannot be built is left out
-                log.warning("representation %s failed: %s", rep, exc)
-    out.sort(key=lambda r: -r[3])
-    return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(out)],
+    rows = tr.compare_representations(prepare(spark, data_dir))
+    return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(rows)],
                                  "representation string, weighting string, accuracy double, f1_weighted double, "
                                  "rank int")
 
