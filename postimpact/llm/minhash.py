@@ -8,7 +8,13 @@ long document after a step or two.
 Documents that share a band of their signatures are compared by their full shingle sets,
 each with the most central document of the bucket only: a bucket of any size costs one
 comparison a member, not all pairs.  Members that are not linked with it are compared with
-the next most central document, until no comparison finds a new link.
+the next most central document, until a round finds no new link.
+
+Buckets that still hold several groups then get every pair that can reach the threshold.  With
+each set's shingles sorted from rare to common, such a pair has its first common shingle near
+the start of both, and in the smaller set within the share that two sets of equal size may
+differ by.  So pages of one template that lie just under the threshold meet in no shingle of
+the template, and cost nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from postimpact.session import written
 
 BANDS, BAND_ROWS = 25, 5
 PLACES = BANDS * BAND_ROWS
+COUNT_BITS = 20
 
 
 def shingle_sets(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +151,54 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "left", "right").mapInArrow(checked, "a long, b long")
 
 
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, by their upper bits: never less than any single one of them does."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                cells = np.frombuffer(value.as_buffer(), dtype=np.uint64) >> np.uint64(64 - COUNT_BITS)
+                np.add.at(total, cells.astype(np.int64), 1)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+
+    found = sets.select("shingles").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of different groups that may share ``percent`` hundredths of their union."""
+    counts = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def started(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes, kept = [], [], []
+            for value in batch.column(2):
+                shingles = np.frombuffer(value.as_buffer(), dtype=np.uint64)
+                n = len(shingles)
+                often = counts.value[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+                order = np.lexsort((shingles, often))[:n * (100 - percent) // 100 + 1]
+                at = np.flatnonzero(often[order] > 1)
+                found.append((shingles[order[at]].view(np.int64), n - at))
+                sizes.append(n)
+                kept.append(len(at))
+            if found:
+                columns = [*map(np.concatenate, zip(*found)),
+                           *(np.repeat(x, kept) for x in (batch.column(0).to_numpy(), batch.column(1).to_numpy(), sizes))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["shingle", "rest", "key", "group", "n"])
+
+    starts = written(sets.select("key", "group", "shingles").mapInArrow(
+        started, "shingle long, rest long, key long, group long, n long"), "starts")
+    small = starts.where(f"rest * (100 + {percent}) >= 2 * {percent} * n").toDF("shingle", "rest_a", "a", "group_a", "n_a")
+    large = starts.toDF("shingle", "rest_b", "b", "group_b", "n_b")
+    return (small.join(large, "shingle")
+            .where("group_a <> group_b and (n_a < n_b or n_a = n_b and a < b)")
+            .where(f"least(rest_a, rest_b) * (100 + {percent}) >= {percent} * (n_a + n_b)")
+            .select("a", "b").distinct())
+
+
 def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """``vertex``, ``component``: the groups of linked set keys, without sets that have no link."""
     entries = classes.select("key", "member", "n_shingles", F.explode("bands").alias("band"))
@@ -168,7 +223,7 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
                  .select(F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct())
         found = written(verified(pairs, sets, percent), "links")
         if found.isEmpty():
-            return groups
+            break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         hub_groups = groups.select(F.col("vertex").alias("hub_key"), F.col("component").alias("hub_group"))
@@ -179,6 +234,13 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
             .select("band", "key", "weight", "n_shingles", F.coalesce("group", "key").alias("group"),
                     (F.col("closed") | (F.coalesce("group", "key") == F.coalesce("hub_group", "hub_key")))
                     .alias("closed")), "buckets")
+    mixed = entries.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    still_open = written(entries.join(mixed, "band", "left_semi").select("key", "group").distinct(), "open")
+    pairs = possible_pairs(sets.join(broadcast_if_small(still_open), "key"), percent)
+    found = written(verified(pairs, sets, percent), "links")
+    if found.isEmpty():
+        return groups
+    return connected_components(found if links is None else links.union(found))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
