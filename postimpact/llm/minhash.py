@@ -102,7 +102,7 @@ def set_keys(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: its id, shingle count, the key of its shingle set and its band keys."""
+    """Per row: its id, shingle count, the key of its shingle set, its band keys and a key of the row itself."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = mix(np.arange(PLACES, dtype=np.uint64)) | np.uint64(1)
         salt = mix(np.arange(BANDS, dtype=np.uint64))
@@ -115,10 +115,11 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
                                                  bands.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(piece.first, piece.n), pa.array(sizes.astype(np.int64)),
-                     pa.array(set_keys(shingles, sizes)), lists], names=["doc_id", "n_shingles", "key", "bands"])
+                     pa.array(set_keys(shingles, sizes)), lists, batch.column(2).slice(piece.first, piece.n)],
+                    names=["doc_id", "n_shingles", "key", "bands", "row_key"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, key long, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key")).mapInArrow(
+        sketched, "doc_id long, n_shingles long, key long, bands array<long>, row_key long")
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -201,14 +202,15 @@ def possible_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
 def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
     """``vertex``, ``component``: the groups of linked set keys, without sets that have no link."""
-    entries = classes.select("key", "member", "n_shingles", F.explode("bands").alias("band"))
+    entries = classes.select("key", "row_key", "n_shingles", F.explode("bands").alias("band"))
     crowds = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     entries = written(entries.join(crowds, "band"), "buckets")
     # The number of documents that share its bands tells how central a document is among copies.
     central = entries.groupBy("key").agg(F.sum("n").alias("weight"))
     entries = written(entries.drop("n").join(central, "key"), "buckets")
-    wanted = entries.select(F.col("member").alias("doc_id")).distinct()
-    sets = written(full_sets(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), size)
+    wanted = entries.select("row_key").distinct()
+    texts = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(broadcast_if_small(wanted), "row_key", "left_semi")
+    sets = written(full_sets(texts, size)
                    .join(entries.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "sets")
     entries = entries.select("band", "key", "weight", "n_shingles", F.col("key").alias("group"),
                              F.lit(False).alias("closed"))
@@ -257,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = written(sketch(docs, shingle_words), "sketches")
     classes = written(rows.where("n_shingles > 0").groupBy("key")
                       .agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"),
-                           F.first("bands").alias("bands")), "classes")
+                           F.first("bands").alias("bands"), F.min("row_key").alias("row_key")), "classes")
     groups = linked_sets(classes, docs, shingle_words, percent)
     members = classes.select("key", "member")
     if groups is None:
@@ -268,7 +270,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         least = grouped.groupBy("component").agg(F.min("member").alias("component_id"))
         found = grouped.join(least, "component").select("key", "component_id")
     alone = F.col("n_shingles") == 0
-    return (rows.drop("bands").join(found, "key", "left")
+    return (rows.drop("bands", "row_key").join(found, "key", "left")
             .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
                     .alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
