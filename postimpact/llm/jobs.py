@@ -12,7 +12,7 @@ from postimpact.llm.embedding_dedup import near_duplicate_vectors
 from postimpact.llm.graph_search import nearest_neighbours
 from postimpact.llm.language import identify_language, train_language
 from postimpact.llm.line_dedup import dedup_lines
-from postimpact.llm.minhash import near_duplicates
+from postimpact.llm.minhash import grouped_rows, near_duplicates
 from postimpact.llm.mixing import mix_sources
 from postimpact.llm.repeats import remove_repeats
 from postimpact.llm.secrets import scan_secrets
@@ -108,9 +108,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80% of its five-word shingles."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.where("doc_id is null").unionByName(docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi"))
+    """Keep one document of each group that shares at least 80% of its five-word shingles.
+
+    Texts that share an id are judged each on its own; rows that repeat id and text count once.
+    """
+    kept = (grouped_rows(docs).where("doc_id is not null").groupBy(F.coalesce("component", "row_key"))
+            .agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key"))
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    return docs.where("doc_id is null").unionByName(
+        keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select(*docs.columns))
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -255,6 +255,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     without an id is compared like any other; it has a null ``component_id`` when no linked
     document has an id, and is kept then.  Rows that repeat an id are judged by their own texts.
     """
+    alone = F.col("n_shingles") == 0
+    return (grouped_rows(docs, shingle_words, percent)
+            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
+                    .alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
+
+
+def grouped_rows(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Per row: ``doc_id``, ``row_key`` of id and text, ``n_shingles``, its group's smallest id and ``component``.
+
+    ``component`` tells groups apart also where texts share an id; it is null without shingles.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = written(sketch(docs, shingle_words), "sketches")
     classes = written(rows.where("n_shingles > 0").groupBy("key")
@@ -263,14 +275,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = linked_sets(classes, docs, shingle_words, percent)
     members = classes.select("key", "member")
     if groups is None:
-        found = members.withColumnRenamed("member", "component_id")
+        found = members.select("key", F.col("member").alias("component_id"), F.col("key").alias("component"))
     else:
         grouped = (members.join(groups.withColumnRenamed("vertex", "key"), "key", "left")
                    .select("key", "member", F.coalesce("component", "key").alias("component")))
         least = grouped.groupBy("component").agg(F.min("member").alias("component_id"))
-        found = grouped.join(least, "component").select("key", "component_id")
-    alone = F.col("n_shingles") == 0
-    return (rows.drop("bands", "row_key").join(found, "key", "left")
-            .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
+        found = grouped.join(least, "component").select("key", "component_id", "component")
+    return rows.drop("bands").join(found, "key", "left").drop("key")
