@@ -5,10 +5,9 @@ also repeats what lies at any place chosen by content alone.  So each start of s
 is represented by an anchor: the place with the smallest hash of 16 bytes among the next
 ``reach`` ones.  Equal strings have their anchors in the same place.
 
-Buckets of suffixes are then refined as in bucket-pointer refinement: first by the bytes right
-after the anchor that all its strings share, then by the bucket of everything around it, and
-where that is still open, by the bucket of each string, put together from those at two of its
-offsets.  A bucket's identifier is a fingerprint of its bytes, so it is known without sorting,
+Suffixes are then put into buckets in three steps: by the bytes right after the anchor that all
+its strings share, then by everything around it, and where that is still open, by each whole
+string.  A bucket's identifier is a fingerprint of its bytes, so it is known without sorting,
 and only suffixes that share a bucket with another go on to the next step.
 """
 
