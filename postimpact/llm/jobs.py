@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postimpact.llm.bpe import encode_documents
+from postimpact.llm.contamination import find_contamination
 from postimpact.llm.embedding_dedup import near_duplicate_vectors
 from postimpact.llm.graph_search import nearest_neighbours
 from postimpact.llm.language import identify_language, train_language
@@ -17,6 +18,7 @@ from postimpact.llm.mixing import mix_sources
 from postimpact.llm.repeats import remove_repeats
 from postimpact.llm.secrets import scan_secrets
 from postimpact.llm.toxicity import score_toxicity, train_toxicity
+from postimpact.llm.whitening import whiten
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -91,6 +93,18 @@ def documents_without_copied_bytes(spark: SparkSession, data_dir: str) -> DataFr
                     F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading components of every vector, scaled to unit variance."""
+    return whiten(read(spark, data_dir, "embeddings"), components=4)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item, and a digest of those items."""
+    found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
