@@ -56,10 +56,12 @@ def build_dataset(posts: DataFrame, bars: DataFrame, lexicon: DataFrame,
                   bucket_seconds: int = config.BUCKET_SECONDS, dedupe: bool = True) -> DataFrame:
     """The eight dataset columns for every clean post matched to a bar of ``symbol``."""
     matched = matched_posts(posts, bars, symbol, start, tolerance_hours, bucket_seconds, dedupe)
-    tagged = with_topics(matched, lexicon)
-    return tagged.select("post_id", "author", "ts", "text",
-                         tx.normalize_text("text").alias("clean_text"),
-                         "topics", "is_noise", "impact")
+    return tagged_posts(matched, lexicon).select(*DATASET_COLUMNS)
+
+
+def tagged_posts(matched: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Matched posts with topics, noise flag and normalised text."""
+    return with_topics(matched, lexicon).withColumn("clean_text", tx.normalize_text("text"))
 
 
 # Keeps microseconds, which Spark's own CSV format cuts to milliseconds.
@@ -104,6 +106,19 @@ def noise_share(dataset: DataFrame) -> DataFrame:
                     F.coalesce(F.try_divide(F.col("r.posts") * 100.0, F.col("n")), F.lit(0.0)).alias("pct")))
 
 
+def topic_cooccurrence(dataset: DataFrame) -> DataFrame:
+    """topic_a, topic_b, posts, mean_abs_impact: every pair of topics that posts have together.
+
+    topic_a is the one that sorts first.  Pairs come from each post's own short list, so posts
+    are never joined with each other.
+    """
+    listed = dataset.select(F.abs("impact").alias("move"), F.array_sort(F.array_distinct("topics")).alias("t"))
+    pairs = F.expr("flatten(transform(t, (a, i) -> transform(slice(t, i + 2, size(t)), b -> struct(a, b))))")
+    return (listed.select("move", F.explode(pairs).alias("pair"))
+            .groupBy(F.col("pair.a").alias("topic_a"), F.col("pair.b").alias("topic_b"))
+            .agg(F.count("*").alias("posts"), F.avg("move").alias("mean_abs_impact")))
+
+
 # Reference SQL (DuckDB) for the dataset and the queries derived from it.
 
 DATASET_CTE = f"""{MATCHED_POSTS_CTE},
@@ -170,3 +185,7 @@ SELECT topic, count(*) AS posts, avg(abs(impact)) AS mean_abs_impact,
   any_value(o.m) AS overall_mean_abs_impact,
   CASE WHEN any_value(o.m) > 0 THEN avg(abs(impact)) / any_value(o.m) END AS lift
 FROM entries, overall o GROUP BY topic"""
+
+TOPIC_COOCCURRENCE_SQL = f"""WITH {TOPIC_ENTRIES_CTE}
+SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS posts, avg(abs(a.impact)) AS mean_abs_impact
+FROM entries a JOIN entries b ON a.post_id = b.post_id AND a.topic < b.topic GROUP BY a.topic, b.topic"""

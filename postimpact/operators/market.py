@@ -84,13 +84,11 @@ def bar_intervals(returns: DataFrame, tolerance_hours: float = config.TOLERANCE_
     """One row per (bar, bucket) the bar's matching interval touches.
 
     A post at ``ts`` matches a bar when prev_ts < ts <= bar_ts and bar_ts - ts <= tolerance.
-    Bars with a null return cannot give an impact and are left out after the intervals
-    are fixed, so posts in their intervals stay unmatched instead of moving on.
     """
     tol = int(tolerance_hours * 3600 * 1_000_000)
     hi = F.unix_micros("bar_ts")
     lo = F.greatest(F.coalesce(F.unix_micros("prev_ts") + 1, hi - tol), hi - tol)
-    return (returns.where(F.col("ret").isNotNull())
+    return (returns
             .select("symbol", "bar_ts", "prev_ts", "ret",
                     F.explode(F.sequence(_bucket(lo, bucket_seconds),
                                          _bucket(hi, bucket_seconds))).alias("bucket")))
@@ -104,10 +102,41 @@ def attach_market_impact(posts: DataFrame, returns: DataFrame, symbol: str | Non
     Adds symbol, bar_ts and impact (that bar's return).  With ``symbol`` None every
     symbol is matched and a post gets one row per symbol that has a matching bar.
     Posts without a later bar, with a longer gap, or whose bar has a null return are
-    left out.
+    left out.  Such bars go after the intervals are fixed, so their posts do not move on.
     """
     if symbol is not None:
         returns = returns.where(F.col("symbol") == symbol)
+    return _first_bars(posts, returns.where(F.col("ret").isNotNull()), tolerance_hours, bucket_seconds, "inner")
+
+
+def impact_status(posts: DataFrame, returns: DataFrame, tolerance_hours: float = config.TOLERANCE_HOURS,
+                  bucket_seconds: int = config.BUCKET_SECONDS) -> DataFrame:
+    """Posts (post_id, ts, ...) with the state of their match to the bars of one symbol.
+
+    status is 'waiting' without a bar at or after ts, 'expired' when the first one lies beyond
+    the tolerance, 'no_return' when it has no return, else 'matched'; bar_ts and impact are
+    filled for 'matched' only.
+    """
+    last = returns.agg(F.max(F.unix_micros("bar_ts"))).first()[0]
+    found = _first_bars(posts, returns, tolerance_hours, bucket_seconds, "left")
+    seen = F.lit(last is not None) & (F.unix_micros("ts") <= F.lit(last or 0))
+    status = (F.when(F.col("impact").isNotNull(), "matched").when(F.col("bar_ts").isNotNull(), "no_return")
+              .when(seen, "expired").otherwise("waiting"))
+    return found.select(*posts.columns, status.alias("status"),
+                        F.when(F.col("impact").isNotNull(), F.col("bar_ts")).alias("bar_ts"), "impact")
+
+
+def changed_bars(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bars of ``new`` returns whose previous bar or return is not the same in ``old``: those whose posts change."""
+    same = ["symbol", "bar_ts", "prev_ts", "ret"]
+    before = old.select(*same, F.lit(True).alias("known")).toDF("o_symbol", "o_bar_ts", "o_prev_ts", "o_ret", "known")
+    return (new.join(before, (F.col("symbol") == F.col("o_symbol")) & (F.col("bar_ts") == F.col("o_bar_ts")), "left")
+            .where(F.col("known").isNull() | ~F.col("prev_ts").eqNullSafe(F.col("o_prev_ts"))
+                   | ~F.col("ret").eqNullSafe(F.col("o_ret")))
+            .select(*new.columns, F.col("o_ret").alias("old_ret")))
+
+
+def _first_bars(posts: DataFrame, returns: DataFrame, tolerance_hours: float, bucket_seconds: int, how: str) -> DataFrame:
     tol = int(tolerance_hours * 3600 * 1_000_000)
     intervals = bar_intervals(returns, tolerance_hours, bucket_seconds)
     intervals = broadcast_if_small(intervals).alias("b")
@@ -117,7 +146,7 @@ def attach_market_impact(posts: DataFrame, returns: DataFrame, symbol: str | Non
             & (F.unix_micros(F.col("p.ts")) >= F.unix_micros(F.col("b.bar_ts")) - F.lit(tol))
             & (F.col("b.prev_ts").isNull() | (F.col("p.ts") > F.col("b.prev_ts"))))
     post_cols = [F.col(f"p.{c}") for c in posts.columns]
-    return (p.join(intervals, cond, "inner")
+    return (p.join(intervals, cond, how)
             .select(*post_cols, F.col("b.symbol").alias("symbol"), F.col("b.bar_ts").alias("bar_ts"),
                     F.col("b.ret").alias("impact")))
 

@@ -106,3 +106,10 @@ def coerce_noise_flag(spark: SparkSession, data_dir: str) -> DataFrame:
            .schema(", ".join(f"{c} string" for c in DATASET_COLUMNS)).csv(out))
     return raw.select(F.col("post_id").cast("long").alias("post_id"), F.col("is_noise").alias("stored"),
                       coerce_flag("is_noise").alias("is_noise"))
+
+
+def import_raw_posts(spark: SparkSession, export: str, quarantine: str | None = None) -> DataFrame:
+    """Posts of a text export; lines that are not posts go to a quarantine table with the reason."""
+    posts, skipped = tb.read_raw_export(spark, export)
+    report(skipped, quarantine or new_work_dir(spark, "skipped-lines"))
+    return posts

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postimpact.functions import text as tx
 from postimpact.operators import features as ft
 from postimpact.operators import stats as st
+from postimpact.operators.drift import feature_drift as drift
 from postimpact.plans.common import labelled, labelled_table
 from postimpact.session import new_work_dir
 from postimpact.sources import tables as tb
@@ -81,3 +84,17 @@ def token_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_mention_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.topic_mention_flags(tb.read_score_requests(spark, data_dir), tb.read_lexicon(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the texts sent for scoring have moved from the training posts, feature by feature.
+
+    Requests get the training features: text features on the cleaned text, calendar features on
+    the time of the request.  Requests without text left after cleaning are left out.
+    """
+    columns = {n: c.alias(n) for n, c in ft.engineered_columns(tb.read_lexicon(spark, data_dir)).items()}
+    requests = (ft.distinct_requests(tb.read_score_requests(spark, data_dir))
+                .select(tx.normalize_text(tx.strip_urls("text")).alias("clean_text"), F.col("requested_at").alias("ts"))
+                .where("clean_text <> ''"))
+    return (drift(labelled(spark, data_dir).select(*columns.values()), requests.select(*columns.values()), list(columns))
+            .withColumnsRenamed({"known_mean": "training_mean", "new_mean": "request_mean"}))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postimpact import config
 from postimpact.operators import cleaning as cl
+from postimpact.operators import effects as fx
 from postimpact.operators import labels as lb
 from postimpact.operators import market as mk
 from postimpact.operators import reports as rp
@@ -16,6 +17,7 @@ from postimpact.operators import stats as st
 from postimpact.operators import topics as tp
 from postimpact.operators.features import engineered_columns
 from postimpact.operators.dataset import noise_share as noise_share_of
+from postimpact.operators.dataset import topic_cooccurrence as topic_pairs
 from postimpact.plans.common import dataset, labelled, labelled_table
 from postimpact.plans.dataset import multi_symbol_impact as matched_on_every_symbol
 from postimpact.sources import tables as tb
@@ -138,6 +140,18 @@ def author_lead_lag(spark: SparkSession, data_dir: str, symbol: str = config.MAI
     return rp.author_lead_lag(matched, mk.next_bar_returns(returns))
 
 
+def author_effect_test(spark: SparkSession, data_dir: str, symbol: str = config.MAIN_SYMBOL) -> DataFrame:
+    """Per author: moves of the bars their posts are matched to, against all other bars."""
+    returns = mk.bar_returns_detail(tb.read_bars(spark, data_dir).where(F.col("symbol") == symbol))
+    matched = mk.attach_market_impact(cl.clean_posts(tb.read_posts(spark, data_dir)), returns, symbol)
+    return fx.author_effect_test(matched, returns)
+
+
+def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of topics on the same post: posts and mean absolute impact."""
+    return topic_pairs(dataset(spark, data_dir))
+
+
 def daily_topic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.daily_topic_impact(dataset(spark, data_dir))
 

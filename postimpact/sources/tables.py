@@ -128,3 +128,22 @@ def missing_to_null(col):
     """NaN and null both mean 'missing'; Spark treats NaN as a value (NaN > 0 is true)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.nanvl(c, F.lit(None).cast("double"))
+
+
+def read_raw_export(spark: SparkSession, path: str, separator: str = "|") -> tuple[DataFrame, DataFrame]:
+    """Posts of a text export, and the lines that are not posts.
+
+    A line is post_id, author, raw_ts and text, without quoting or escaping; only a line feed
+    ends it.  An empty field is null, everything else stays as it is.  Lines with another number
+    of fields, or whose id is not a whole number, come back in the second table: line, reason.
+    A missing path raises.
+    """
+    lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
+    fields = F.split("line", f"\\Q{separator}\\E", -1)
+    names = ["post_id", "author", "raw_ts", "text"]
+    post_id = F.get("fields", F.lit(0)).try_cast("long")
+    reason = F.when(F.size("fields") != len(names), "fields").when(post_id.isNull(), "post_id")
+    parsed = lines.select("line", fields.alias("fields")).withColumn("reason", reason)
+    posts = parsed.where("reason is null").select(
+        post_id.alias("post_id"), *(F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(names[i]) for i in (1, 2, 3)))
+    return posts, parsed.where("reason is not null").select("line", "reason")
