@@ -130,11 +130,25 @@ def tfidf_vocabulary(labelled: DataFrame, size: int = 5000, terms: DataFrame | N
     posts = terms if terms is not None else \
         with_terms(labelled.select("post_id", "clean_text")).select("post_id", "terms")
     n = posts.count()
-    per_post = (posts.select("post_id", F.explode("terms").alias("term"))
-                .groupBy("post_id", "term").agg(F.count(F.lit(1)).alias("tf")))
-    totals = per_post.groupBy("term").agg(F.sum("tf").alias("tf_total"), F.count(F.lit(1)).alias("df"))
-    vocab = totals.orderBy(F.desc("tf_total"), F.asc("term")).limit(size)
-    return vocab.withColumn("idf", F.log((F.lit(1.0) + n) / (F.col("df") + 1.0)) + 1.0)
+    return most_frequent_terms(term_counts(posts), n, size)
+
+
+def term_counts(posts: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and term: tf_total, its occurrences, and df, the posts with it.
+
+    Each post names its distinct terms beside all of them, so both counts are summed before
+    the one shuffle and no (post, term) pair is ever shuffled.
+    """
+    marked = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+                      F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    return (posts.select(*keys, F.explode(marked).alias("t")).groupBy(*keys, F.col("t.term").alias("term"))
+            .agg(F.sum("t.tf").alias("tf_total"), F.sum("t.df").alias("df")))
+
+
+def most_frequent_terms(counts: DataFrame, posts: int, size: int) -> DataFrame:
+    """The ``size`` terms with the most occurrences (ties by term) of ``posts`` texts, with their idf."""
+    return (counts.orderBy(F.desc("tf_total"), F.asc("term")).limit(size)
+            .withColumn("idf", F.log((F.lit(1.0) + posts) / (F.col("df") + 1.0)) + 1.0))
 
 
 def tfidf_vectors(labelled: DataFrame, size: int = 5000) -> DataFrame:

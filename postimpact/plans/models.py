@@ -20,6 +20,9 @@ from postimpact.operators import registry as rg
 from postimpact.operators import stages as sg
 from postimpact.operators import training as tr
 from postimpact.operators import vectors as vc
+from postimpact.operators.dataset import matched_posts, tagged_posts
+from postimpact.operators.labels import label_direction
+from postimpact.operators.walkforward import walk_forward
 from postimpact.plans.common import labelled, labelled_table
 from postimpact.plans.reports import exploratory_report
 from postimpact.session import new_work_dir
@@ -148,6 +151,13 @@ def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "test_accuracy double, test_f1_weighted double")
 
 
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month predicted by a logistic model that learned only from outcomes known before it."""
+    bars = tb.read_bars(spark, data_dir)
+    matched = tagged_posts(matched_posts(tb.read_posts(spark, data_dir), bars), tb.read_lexicon(spark, data_dir))
+    return walk_forward(label_direction(matched), tb.read_lexicon(spark, data_dir), new_work_dir(spark, "monthly-predictions"))
+
+
 def compare_text_representations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest on TF-IDF, word vectors and sentence embeddings, balanced and manual weights."""
     rows = tr.compare_representations(prepare(spark, data_dir))
