@@ -23,7 +23,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-# Words kept with their tokens in each task's process; the store is emptied when full.
+# Words and runs of text kept with their tokens in each task's process; the store is emptied when full.
 CACHED_WORDS = 300_000
 CACHED_PAIRS = 500_000
 # Documents whose tokens are held at once.
@@ -66,8 +66,8 @@ class Transducer:
             self.left[token] = [*self.left[x][:-1], (x, k), (token, _NEVER)]
         self.lookahead = max(len(name.removesuffix(self.end)) for name in self.ids)
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[bytes, str]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.spoken: dict[str, str] = {}
 
     def _crossing(self, x: int, y: int) -> tuple[int, int] | None:
         """The first parts of neighbours ``x`` and ``y`` that merge across their border, if any do."""
@@ -128,40 +128,44 @@ class Transducer:
             borders = {k: v for k, v in borders.items() if k >= stable} if end < size else borders
             base = stable
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Tokens of a run of text without white space."""
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Tokens of a run of text without white space, as little-endian unsigned 32-bit integers."""
+        known = self.words.get(chunk)
+        if known is not None:
+            return known
         out = []
         for part in self.split_special.split(chunk) if not self.marks.isdisjoint(chunk) else [chunk]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(_packed([self.special[part]]))
             else:
                 plain = "".join(c.lower() for c in unicodedata.normalize("NFC", part)) if not part.isascii() else part.lower()
                 for word in self.split.findall(plain):
-                    known = self.parts.get(word)
+                    known = self.words.get(word)
                     if known is None:
-                        if len(self.parts) >= CACHED_WORDS:
-                            self.parts.clear()
                         letters = "".join(map(self.letters.__getitem__, word.encode()))
-                        known = self.parts[word] = tuple(self.encode_word(letters))
-                    out.extend(known)
-        return out
-
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """All tokens of a text: ids as little-endian unsigned 32-bit integers, and their names joined by spaces."""
-        words = self.words
-        ids, names = [], []
-        chunks = text.split() if not _SEPARATORS.search(text) else _GAP.split(text)
-        for chunk in chunks:
-            known = words.get(chunk)
-            if known is None:
-                tokens = self.encode_chunk(chunk)
-                if len(words) >= CACHED_WORDS:
-                    words.clear()
-                known = words[chunk] = (_packed(tokens), self.decode(tokens))
-            if known[0]:
-                ids.append(known[0])
-                names.append(known[1])
-        return b"".join(ids), " ".join(names)
+                        known = self._keep(self.words, word, _packed(list(self.encode_word(letters))))
+                    out.append(known)
+        return self._keep(self.words, chunk, b"".join(out))
+
+    @staticmethod
+    def _keep(store: dict, key: str, value):
+        if len(store) >= CACHED_WORDS:
+            store.clear()
+        store[key] = value
+        return value
+
+    def ids_of(self, text: str) -> bytes:
+        """All tokens of a text as little-endian unsigned 32-bit integers."""
+        known, encode = self.words.get, self.encode_chunk
+        return b"".join([known(chunk) or encode(chunk) for chunk in _chunks(text)])
+
+    def names_of(self, text: str) -> str:
+        """The names of all tokens of a text, joined by spaces: what decoding its tokens gives."""
+        known, spell = self.spoken.get, self._spelled
+        return " ".join([name for chunk in _chunks(text) if (name := known(chunk) or spell(chunk))])
+
+    def _spelled(self, chunk: str) -> str:
+        return self._keep(self.spoken, chunk, self.decode(np.frombuffer(self.encode_chunk(chunk), dtype="<u4").tolist()))
 
     def decode(self, tokens: Iterable[int]) -> str:
         """Names of the tokens, a space between each two, as files without a decoder ask for."""
@@ -186,6 +190,10 @@ _SEPARATORS = regex.compile("[\x1c-\x1f]")  # Python splits words at these, Unic
 _GAP = regex.compile(r"\p{White_Space}+")
 
 
+def _chunks(text: str) -> list[str]:
+    return text.split() if not _SEPARATORS.search(text) else _GAP.split(text)
+
+
 def _packed(tokens: list[int]) -> bytes:
     packed = array("I", tokens)
     if packed.itemsize != 4 or array("H", [1]).tobytes() != b"\x01\x00":
@@ -199,7 +207,8 @@ _LOADED: dict[str, Transducer] = {}
 def encode_documents(docs: DataFrame, tokenizer_file: str, tokens: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
-    With ``tokens`` the ids themselves follow as the array ``ids``.  Null and empty texts
+    With ``tokens`` the ids themselves, as the array ``ids``, take the place of the digests, and
+    no token is decoded.  Null and empty texts
     have no tokens.  The tokenizer file is read on the caller's machine and shipped to the
     executors; each process keeps the tokens of up to ``CACHED_WORDS`` words.
     """
@@ -214,16 +223,18 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, tokens: bool = False)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                found = [coder.encode(text.as_py() or "") for text in part.column(1)]
-                counts = np.array([len(ids) // 4 for ids, _ in found], dtype=np.int64)
-                columns = [part.column(0), pa.array(counts),
-                           pa.array([hashlib.sha256(ids).hexdigest() for ids, _ in found], pa.string()),
-                           pa.array([hashlib.sha256(words.encode()).hexdigest() for _, words in found], pa.string())]
+                texts = [text.as_py() or "" for text in part.column(1)]
+                found = list(map(coder.ids_of, texts))
+                counts = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+                columns = [part.column(0), pa.array(counts)]
                 if tokens:
-                    ids = np.frombuffer(b"".join(ids for ids, _ in found), dtype="<i4")
+                    ids = np.frombuffer(b"".join(found), dtype="<i4")
                     columns.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids))
+                else:
+                    columns += [pa.array([hashlib.sha256(x).hexdigest() for x in digested], pa.string())
+                                for digested in (found, (coder.names_of(text).encode() for text in texts))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if tokens else [])]
+    names = ["doc_id", "n_tokens", *(["ids"] if tokens else ["ids_sha256", "decoded_sha256"])]
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(
-        encoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * tokens)
+        encoded, "doc_id long, n_tokens long, " + ("ids array<int>" if tokens else "ids_sha256 string, decoded_sha256 string"))

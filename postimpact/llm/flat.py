@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -73,7 +73,7 @@ class Prints:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         if len(Prints._powers) <= len(data):
-            size = 2 * len(data) + 2
+            size = max(len(data), PIECE_BYTES) + 1
             ones = np.full(size, _BASE), np.full(size, _INVERSE)
             ones[0][0] = ones[1][0] = 1
             Prints._powers, Prints._inverses = np.cumprod(ones[0]), np.cumprod(ones[1])

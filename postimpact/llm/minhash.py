@@ -10,7 +10,8 @@ each with the most central document of the bucket only: a bucket of any size cos
 comparison a member, not all pairs.  Members that are not linked with it are compared with
 the next most central document, until a round finds no new link.
 
-Buckets that still hold several groups then get every pair that can reach the threshold.  With
+Members that no round compared with each other may still be in different groups.  They then get
+every pair that can reach the threshold.  With
 each set's shingles sorted from rare to common, such a pair has its first common shingle near
 the start of both, and in the smaller set within the share that two sets of equal size may
 differ by.  So pages of one template that lie just under the threshold meet in no shingle of
@@ -20,6 +21,7 @@ the template, and cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +150,10 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    rows = (pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a"))
+    # Only the sets that a pair names are shuffled, and those of the first documents once each.
+    pairs = broadcast_if_small(written(pairs, "pairs"))
+    firsts = broadcast_if_small(pairs.select("a").distinct())
+    rows = sets.toDF("b", "right").join(pairs, "b").join(sets.toDF("a", "left").join(firsts, "a", "left_semi"), "a")
     return rows.select("a", "b", "left", "right").mapInArrow(checked, "a long, b long")
 
 
@@ -207,7 +212,7 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     entries = written(entries.join(crowds, "band"), "buckets")
     # The number of documents that share its bands tells how central a document is among copies.
     central = entries.groupBy("key").agg(F.sum("n").alias("weight"))
-    entries = written(entries.drop("n").join(central, "key"), "buckets")
+    entries = buckets = written(entries.drop("n").join(central, "key"), "buckets")
     wanted = entries.select("row_key").distinct()
     texts = docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(broadcast_if_small(wanted), "row_key", "left_semi")
     sets = written(full_sets(texts, size)
@@ -215,9 +220,11 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     entries = entries.select("band", "key", "weight", "n_shingles", F.col("key").alias("group"),
                              F.lit(False).alias("closed"))
     links = groups = None
+    compared = []
     while True:
-        hubs = (entries.where("not closed").groupBy("band")
-                .agg(F.max(F.struct("weight", "key", "n_shingles", "group")).alias("hub")))
+        hubs = written(entries.where("not closed").groupBy("band")
+                       .agg(F.max(F.struct("weight", "key", "n_shingles", "group")).alias("hub")), "hubs")
+        compared.append(hubs.select("band", F.col("hub.key").alias("key")))
         met = entries.join(hubs, "band")
         pairs = (met.where("group <> hub.group")
                  .where(100 * F.least("n_shingles", "hub.n_shingles")
@@ -228,16 +235,22 @@ def linked_sets(classes: DataFrame, docs: DataFrame, size: int, percent: int) ->
             break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        hub_groups = groups.select(F.col("vertex").alias("hub_key"), F.col("component").alias("hub_group"))
+        near = broadcast_if_small(groups)
+        hub_groups = near.select(F.col("vertex").alias("hub_key"), F.col("component").alias("hub_group"))
         entries = written(
             met.select("band", "key", "weight", "n_shingles", "closed", F.col("hub.key").alias("hub_key"))
-            .join(groups.select(F.col("vertex").alias("key"), F.col("component").alias("group")), "key", "left")
+            .join(near.select(F.col("vertex").alias("key"), F.col("component").alias("group")), "key", "left")
             .join(hub_groups, "hub_key", "left")
             .select("band", "key", "weight", "n_shingles", F.coalesce("group", "key").alias("group"),
                     (F.col("closed") | (F.coalesce("group", "key") == F.coalesce("hub_group", "hub_key")))
                     .alias("closed")), "buckets")
-    mixed = entries.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    still_open = written(entries.join(mixed, "band", "left_semi").select("key", "group").distinct(), "open")
+    # Buckets without an open member have left ``entries``, but two of their members may never have met.
+    unmet = buckets.select("band", "key").join(reduce(DataFrame.union, compared), ["band", "key"], "left_anti")
+    if groups is not None:
+        unmet = unmet.join(broadcast_if_small(groups.withColumnRenamed("vertex", "key")), "key", "left")
+    unmet = written(unmet.withColumn("group", F.coalesce("component", "key") if groups is not None else F.col("key")), "unmet")
+    mixed = unmet.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    still_open = written(unmet.join(mixed, "band", "left_semi").select("key", "group").distinct(), "open")
     pairs = possible_pairs(sets.join(broadcast_if_small(still_open), "key"), percent)
     found = written(verified(pairs, sets, percent), "links")
     if found.isEmpty():

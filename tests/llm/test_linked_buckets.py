@@ -1,0 +1,24 @@
+"""Links of near-duplicate sets that no comparison with a bucket's most central member finds."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from postimpact.llm.minhash import linked_sets, sketch
+from postimpact.session import written
+
+
+def test_members_that_never_met_are_compared_whatever_other_buckets_hold(spark):
+    """A chain a-x-y-b in one bucket, and unrelated buckets whose later links keep the search going."""
+    text = lambda name, first: " ".join(f"{name}{i}" for i in range(first, first + 100))
+    texts = {0: text("w", 0), 1: text("w", 10), 2: text("w", 20), 3: text("w", 30),  # neighbours share 90 of 110 words
+             10: text("p", 0), 11: text("q", 0), 12: text("r", 0), 13: text("r", 5)}
+    buckets = {0: [1, 2], 1: [1], 2: [1], 3: [1, 2], 10: [9, 10, 11], 11: [9, 10, 11], 12: [9], 13: [9]}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bands = spark.createDataFrame(list(buckets.items()), "doc_id long, bands array<long>")
+    for kept in ([0, 1, 2, 3], list(texts)):
+        some = docs.where(F.col("doc_id").isin(kept))
+        classes = written(sketch(some, 1).drop("bands").join(bands, "doc_id"), "classes")
+        groups = linked_sets(classes, some, 1, 80).join(classes.select(F.col("key").alias("vertex"), "doc_id"), "vertex")
+        found = {frozenset(r.ids) for r in groups.groupBy("component").agg(F.collect_set("doc_id").alias("ids")).collect()}
+        assert found == {frozenset({0, 1, 2, 3})} | ({frozenset({12, 13})} if len(kept) > 4 else set())
