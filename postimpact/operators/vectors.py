@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from postimpact import config
 from postimpact.functions import text as tx
 from postimpact.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from postimpact.operators.dataset import COMPLETE_CTE
-from postimpact.session import new_work_dir
+from postimpact.session import new_work_dir, written
 
 # Hash buckets per class in the split.  Each (class, bucket) is one window partition,
 # so with 4096 buckets a class of ten billion posts ranks about 2.5 million rows per
@@ -196,6 +198,40 @@ def mean_word_vectors(labelled: DataFrame, word_vectors: DataFrame) -> DataFrame
     return sums.select("post_id", F.when(F.col("k") > 0, means).otherwise(zeros).alias("vector"))
 
 
+def rarity_weighted(word_vectors: DataFrame, labelled: DataFrame, smoothing: float = 1e-3) -> DataFrame:
+    """The word vectors, each scaled by ``smoothing / (smoothing + share of the word among known tokens)``."""
+    dim_row = word_vectors.select(F.size("vector").alias("d")).first()
+    known = broadcast_if_small(word_vectors.select("word", "vector"), row_bytes=64 + 16 * (dim_row["d"] if dim_row else 1))
+    counts = (labelled.select(F.explode(word_tokens()).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+              .join(known.select("word"), "word", "left_semi"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    weight = F.lit(smoothing) / (F.lit(smoothing) + F.coalesce("n", F.lit(0)) / F.lit(total))
+    return (word_vectors.join(counts, "word", "left")
+            .select("word", F.transform("vector", lambda v: (v * weight).cast("float")).alias("vector")))
+
+
+def word_sentence_embeddings(labelled: DataFrame, word_vectors: DataFrame, smoothing: float = 1e-3) -> DataFrame:
+    """post_id, embedding (array<float>): a sentence vector from word vectors, no network needed.
+
+    The mean of a text's word vectors, rare words counting more, less the mean of all texts and
+    its part along the direction in which texts differ most, which common words and style cause.
+    What is left compares texts by content.  Zeros when no word is known.
+    """
+    means = written(mean_word_vectors(labelled, rarity_weighted(word_vectors, labelled, smoothing)), "sentence-means")
+    known = means.where(F.exists("vector", lambda v: v != 0)).select(array_to_vector("vector").alias("v"))
+    if len(known.limit(2).collect()) < 2:
+        return means.select("post_id", F.col("vector").cast("array<float>").alias("embedding"))
+    centre = known.select(Summarizer.mean(F.col("v")).alias("m")).first()["m"].toArray().tolist()
+    common = PCA(k=1, inputCol="v", outputCol="pc").fit(known).pc.toArray()[:, 0].tolist()
+    middle, along = (F.array(*map(F.lit, x)) for x in (centre, common))
+    off = F.zip_with("vector", middle, lambda v, m: v - m)
+    rows = means.select("post_id", "vector", off.alias("off"))
+    part = F.aggregate(F.zip_with("off", along, lambda v, a: v * a), F.lit(0.0), lambda s, v: s + v)
+    rest = F.zip_with("off", F.transform(along, lambda a: a * F.col("part")), lambda v, p: v - p)
+    return (rows.withColumn("part", part)
+            .select("post_id", F.when(F.exists("vector", lambda v: v != 0), rest).otherwise(F.col("vector")).cast("array<float>").alias("embedding")))
+
+
 def standardize_long(features: DataFrame, split: DataFrame, exclude=("post_id", "target")) -> DataFrame:
     """post_id, feature, is_test, value = (x - train mean) / train population std (0 -> 1)."""
     cols = [f.name for f in features.schema.fields

@@ -9,8 +9,7 @@ from postimpact import config
 from postimpact.operators import cleaning as cl
 from postimpact.operators import market as mk
 from postimpact.operators import topics as tp
-from postimpact.operators.dataset import (DATASET_COLUMNS, noise_share, read_dataset, write_dataset)
-from postimpact.operators.labels import coerce_noise_flag as coerce_flag
+from postimpact.operators.dataset import noise_share, read_dataset, write_dataset
 from postimpact.plans.common import dataset, report
 from postimpact.session import new_work_dir
 from postimpact.sources import tables as tb
@@ -95,19 +94,6 @@ def build_post_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
-def coerce_noise_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round-trip the dataset through CSV and read its noise flag back from text.
-
-    post_id, stored (the flag as written), is_noise (0 / 1).
-    """
-    out = new_work_dir(spark, "dataset-csv")
-    write_dataset(dataset(spark, data_dir), out, fmt="csv")
-    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-           .schema(", ".join(f"{c} string" for c in DATASET_COLUMNS)).csv(out))
-    return raw.select(F.col("post_id").cast("long").alias("post_id"), F.col("is_noise").alias("stored"),
-                      coerce_flag("is_noise").alias("is_noise"))
-
-
 def import_raw_posts(spark: SparkSession, export: str, quarantine: str | None = None) -> DataFrame:
     """Posts of a text export; lines that are not posts go to a quarantine table with the reason."""
     posts, skipped = tb.read_raw_export(spark, export)

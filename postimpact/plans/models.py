@@ -64,8 +64,11 @@ def mean_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vc.mean_word_vectors(labelled(spark, data_dir), tb.read_word_vectors(spark, data_dir))
 
 
-def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vc.sentence_embeddings(labelled(spark, data_dir))
+def sentence_embeddings(spark: SparkSession, data_dir: str, make_predict_fn=None) -> DataFrame:
+    """One vector per post text: by the given encoder, or else from the word vectors."""
+    if make_predict_fn:
+        return vc.sentence_embeddings(labelled(spark, data_dir), make_predict_fn)
+    return vc.word_sentence_embeddings(labelled_table(spark, data_dir), tb.read_word_vectors(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
