@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -126,8 +126,10 @@ class LanguageModel:
         return names, shares
 
 
-def fit(texts: list[str], langs: list[str], epochs: int = 4, stretches: int = 8000, seed: int = 3) -> LanguageModel:
-    """Train on texts of one language each, cut into stretches that are joined in pairs.
+def fit(texts: list[str], langs: list[str], epochs: int = 4, stretches: int = 2000, seed: int = 3) -> LanguageModel:
+    """Train on texts of one language each, cut into stretches of 16 words that are joined in pairs.
+
+    At most ``stretches`` of each language are used, picked at random over all its texts.
 
     The joined pairs often change language in the middle, which teaches the transitions.
     """
@@ -136,7 +138,10 @@ def fit(texts: list[str], langs: list[str], epochs: int = 4, stretches: int = 80
     moves = np.zeros((len(languages), len(languages)), dtype=np.float32)
     cut = [(" ".join(w[k:k + 16]), languages.index(lang)) for text, lang in zip(texts, langs)
            for w in [text.split()] for k in range(0, len(w), 16)]
-    cut = [cut[i] for i in rng.permutation(len(cut))[:stretches]]
+    order = rng.permutation(len(cut))
+    spoken = np.array([lang for _, lang in cut], dtype=np.int64)[order]
+    cut = [cut[i] for i in np.sort(np.concatenate([np.zeros(0, np.int64)] + [
+        order[spoken == lang][:stretches] for lang in range(len(languages))]))]
     for _ in range(epochs if len(languages) > 1 else 0):
         order = rng.permutation(len(cut))
         for batch in np.array_split(order, max(1, len(order) // 200)):
@@ -156,10 +161,15 @@ def fit(texts: list[str], langs: list[str], epochs: int = 4, stretches: int = 80
     return LanguageModel(languages, weights, moves)
 
 
-def train_language(docs: DataFrame, usable: Column, sample: int = 2000) -> LanguageModel:
-    """Fit on the ``sample`` usable documents with the smallest hash of their id, the same at every run."""
-    picked = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct())
+def train_language(docs: DataFrame, usable: Column, per_language: int = 500) -> LanguageModel:
+    """Fit on up to ``per_language`` usable documents of each language, so that rare ones are learned too.
+
+    They are those with the smallest hash of their id, the same at every run.  ``fit`` then takes
+    at most 2,000 stretches of 16 words of each language from them.
+    """
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    picked = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id").distinct())
     rows = docs.where(usable & F.col("lang").isNotNull()).join(F.broadcast(picked), "doc_id").select("lang", "text")
     rows = sorted((r.lang, r.text) for r in rows.toLocalIterator() if r.text is not None)
     return fit([text for _, text in rows], [lang for lang, _ in rows])

@@ -22,6 +22,10 @@ KINDS = {
 }
 
 
+# Matches whose lengths are summed together.
+BLOCK = 100
+
+
 def quoted(text: str) -> str:
     return "r'" + text.replace("'", "\\x27") + "'"
 
@@ -29,19 +33,23 @@ def quoted(text: str) -> str:
 def matches(kind: str) -> F.Column:
     """All matches of a kind in ``text``: where each begins and ends in code points, and its value.
 
-    The text is split at the matches; lengths of gaps and matches add up to positions.
+    The text is split at the matches; lengths of gaps and matches add up to positions.  They are
+    summed in blocks first, so the work grows with the number of matches, not with its square.
     """
     pattern, group, least, test = KINDS[kind]
     number, pattern = list(KINDS).index(kind), quoted(pattern)
+    add = "0, (a, x) -> a + x"
     spans = F.expr(f"""
         flatten(transform(array(struct(
             regexp_extract_all(text, {pattern}, 0) as hits, regexp_extract_all(text, {pattern}, {group}) as found,
             transform(split(text, {pattern}, -1), x -> char_length(x)) as gaps)), t ->
-        flatten(transform(array(transform(t.hits, x -> char_length(x))), long ->
-            transform(t.hits, (hit, i) -> struct(
-                aggregate(slice(t.gaps, 1, i + 1), 0, (a, x) -> a + x)
-                    + aggregate(slice(long, 1, i), 0, (a, x) -> a + x) as start,
-                {number} as kind, long[i] as length, t.found[i] as value))))))""")
+        flatten(transform(array(transform(t.hits, (hit, i) -> char_length(hit) + t.gaps[i])), steps ->
+        flatten(transform(array(transform(sequence(0, int(size(steps) / {BLOCK})),
+            b -> aggregate(slice(steps, b * {BLOCK} + 1, {BLOCK}), {add}))), blocks ->
+        flatten(transform(array(transform(blocks, (sum, b) -> aggregate(slice(blocks, 1, b), {add}))), before ->
+            transform(steps, (step, i) -> struct(
+                before[int(i / {BLOCK})] + aggregate(slice(steps, i - i % {BLOCK} + 1, i % {BLOCK}), {add}) + t.gaps[i] as start,
+                {number} as kind, step - t.gaps[i] as length, t.found[i] as value))))))))))""")
     long_enough = F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
     return F.when(F.col("text").rlike(test), long_enough)
 
