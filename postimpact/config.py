@@ -16,6 +16,8 @@ BUCKET_SECONDS = 86_400
 RANKING_THRESHOLD = 0.5
 HIGH_IMPACT_THRESHOLD = 1.2
 SHOCK_THRESHOLD = 1.5
+# Bars of the index looked at on each side of a post's own bar.
+EVENT_BARS = 7
 # Days of market context added on each side of the posts' time range.
 CONTEXT_PADDING_DAYS = 5
 # Class labels and their display names, in label order.

@@ -15,8 +15,10 @@ from postimpact.operators import market as mk
 from postimpact.operators import reports as rp
 from postimpact.operators import stats as st
 from postimpact.operators import topics as tp
+from postimpact.operators import trading_times as tt
 from postimpact.operators.features import engineered_columns
 from postimpact.operators.dataset import noise_share as noise_share_of
+from postimpact.operators.dataset import matched_posts
 from postimpact.operators.dataset import topic_cooccurrence as topic_pairs
 from postimpact.plans.common import dataset, labelled, labelled_table
 from postimpact.plans.dataset import multi_symbol_impact as matched_on_every_symbol
@@ -147,6 +149,18 @@ def author_effect_test(spark: SparkSession, data_dir: str, symbol: str = config.
     return fx.author_effect_test(matched, returns)
 
 
+def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and instrument: moves around posts that the main index does not explain."""
+    bars = tb.read_bars(spark, data_dir)
+    tagged = tp.with_topics(matched_posts(tb.read_posts(spark, data_dir), bars), tb.read_lexicon(spark, data_dir))
+    return tt.event_study(tagged, tt.abnormal_moves(mk.bar_returns_detail(bars)))
+
+
+def price_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading hours for which an instrument has no bar, and the posts that fall into them."""
+    return tt.price_bar_gaps(tb.read_bars(spark, data_dir), cl.clean_posts(tb.read_posts(spark, data_dir)))
+
+
 def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair of topics on the same post: posts and mean absolute impact."""
     return topic_pairs(dataset(spark, data_dir))
