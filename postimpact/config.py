@@ -42,3 +42,6 @@ TOPIC_FLAG_NAMES = {
 }
 # Characters of text considered by the lexicon sentiment score.
 SENTIMENT_PREFIX_CHARS = 1000
+# Similar earlier posts shown for each text to score, and hours after a bar's start at which its move is known.
+PRECEDENTS = 5
+OUTCOME_HOURS = 1

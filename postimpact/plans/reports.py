@@ -12,6 +12,7 @@ from postimpact.operators import cleaning as cl
 from postimpact.operators import effects as fx
 from postimpact.operators import labels as lb
 from postimpact.operators import market as mk
+from postimpact.operators import precedents as pc
 from postimpact.operators import reports as rp
 from postimpact.operators import stats as st
 from postimpact.operators import topics as tp
@@ -149,6 +150,11 @@ def author_effect_test(spark: SparkSession, data_dir: str, symbol: str = config.
     return fx.author_effect_test(matched, returns)
 
 
+def direction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs that set posts before rises apart from posts before drops."""
+    return pc.direction_terms(labelled(spark, data_dir))
+
+
 def event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and instrument: moves around posts that the main index does not explain."""
     bars = tb.read_bars(spark, data_dir)
