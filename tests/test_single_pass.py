@@ -8,6 +8,7 @@ from postimpact.operators.cleaning import clean_rows
 from postimpact.operators.dataset import tagged_posts
 from postimpact.operators.labels import drop_incomplete
 from postimpact.sources import tables as tb
+from postimpact.streaming.jobs import dataset_stream
 
 
 def _plan(df) -> str:
@@ -34,3 +35,9 @@ def test_texts_are_normalised_once_per_post(spark, data_root):
     complete = drop_incomplete(tagged)
     assert _plan(complete).count("regexp_replace(") == _plan(tagged).count("regexp_replace(")
     assert complete.columns == tagged.columns and [r.post_id for r in complete.collect()] == [1]
+
+
+def test_a_stream_reads_bar_returns_that_are_ready(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    rows = dataset_stream(tb.read_posts(spark, data), tb.read_bars(spark, data), tb.read_lexicon(spark, data))
+    assert "Window" not in _plan(rows)
