@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import pytest
 
+from postimpact.operators import stages as sg
+from postimpact.operators import training as tr
 from postimpact.operators.cleaning import clean_rows
 from postimpact.operators.dataset import tagged_posts
 from postimpact.operators.labels import drop_incomplete
 from postimpact.sources import tables as tb
 from postimpact.streaming.jobs import dataset_stream
+from tests import test_models
+
+
+inputs = test_models.inputs
 
 
 def _plan(df) -> str:
@@ -41,3 +47,10 @@ def test_a_stream_reads_bar_returns_that_are_ready(spark, data_root):
     data = f"{data_root}/sf0.001"
     rows = dataset_stream(tb.read_posts(spark, data), tb.read_bars(spark, data), tb.read_lexicon(spark, data))
     assert "Window" not in _plan(rows)
+
+
+def test_texts_are_prepared_once_for_all_fits(inputs, monkeypatch):
+    calls, prepare = [], sg.PreparePosts._transform
+    monkeypatch.setattr(sg.PreparePosts, "_transform", lambda self, df: calls.append(1) or prepare(self, df))
+    assert len(tr.train_suite(inputs, test_models.SMALL(), names=["logreg_text", "logreg_tfidf_num"])) == 2
+    assert len(calls) == 1
