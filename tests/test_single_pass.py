@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from postimpact.operators import stages as sg
@@ -9,11 +11,9 @@ from postimpact.operators import training as tr
 from postimpact.operators.cleaning import clean_rows
 from postimpact.operators.dataset import tagged_posts
 from postimpact.operators.labels import drop_incomplete
-from postimpact.sources import tables as tb
 from postimpact.streaming.jobs import dataset_stream
 from tests import test_models
 
-
 inputs = test_models.inputs
 
 
@@ -23,30 +23,39 @@ def _plan(df) -> str:
 
 @pytest.fixture
 def posts(spark):
+    """Posts made up for the test: one that stays, and one for each of three rules that it breaks."""
     rows = [(1, "a", "2025-03-05 10:00:00", "markets rise http://example.test today"), (2, "a", None, "a text without a time"),
             (3, "a", "2025-03-05 10:00:00", "http://example.test short"), (4, "a", "2024-03-05 10:00:00", "a text that is too old")]
     return spark.createDataFrame(rows, "post_id long, author string, raw_ts string, text string")
 
 
+@pytest.fixture
+def lexicon(spark):
+    return spark.createDataFrame([("topic", "ECONOMY", "markets", 1), ("noise", "noise", "of note", 1)],
+                                 "lexicon string, label string, term string, rank int")
+
+
 def test_links_are_removed_once_per_post(posts):
     clean = clean_rows(posts)
     assert _plan(clean).count("regexp_replace(") == 1
     assert [(r.post_id, r.text) for r in clean.collect()] == [(1, "markets rise  today")]
 
 
-def test_texts_are_normalised_once_per_post(spark, data_root):
+def test_texts_are_normalised_once_per_post(spark, lexicon):
     rows = spark.createDataFrame([(1, "plain text", 0.5), (2, "☃", 0.5), (3, None, 0.5), (4, "plain text", float("nan"))],
                                  "post_id long, text string, impact double")
-    tagged = tagged_posts(rows, tb.read_lexicon(spark, f"{data_root}/sf0.001"))
+    tagged = tagged_posts(rows, lexicon)
     complete = drop_incomplete(tagged)
     assert _plan(complete).count("regexp_replace(") == _plan(tagged).count("regexp_replace(")
     assert complete.columns == tagged.columns and [r.post_id for r in complete.collect()] == [1]
 
 
-def test_a_stream_reads_bar_returns_that_are_ready(spark, data_root):
-    data = f"{data_root}/sf0.001"
-    rows = dataset_stream(tb.read_posts(spark, data), tb.read_bars(spark, data), tb.read_lexicon(spark, data))
+def test_a_stream_reads_bar_returns_that_are_ready(spark, posts, lexicon):
+    bars = spark.createDataFrame([("IDXA", dt.datetime(2025, 3, 5, 9), 100.0), ("IDXA", dt.datetime(2025, 3, 5, 11), 101.0)],
+                                 "symbol string, bar_ts timestamp, close double")
+    rows = dataset_stream(posts, bars, lexicon)
     assert "Window" not in _plan(rows)
+    assert [(r.post_id, r.topics, round(r.impact, 6)) for r in rows.collect()] == [(1, ["ECONOMY"], 1.0)]
 
 
 def test_texts_are_prepared_once_for_all_fits(inputs, monkeypatch):
