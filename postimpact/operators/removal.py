@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postimpact.functions.sizing import broadcast_if_small
-from postimpact.session import new_work_dir, written
+from postimpact.session import written
 from postimpact.streaming.sinks import read_keyed_table
 
 PART = "part"
@@ -60,19 +60,22 @@ def remove_posts(tables: dict[str, str], deletions: DataFrame, ledger: str, part
         gone = written(candidates.join(small, "post_id", "left_semi").groupBy("post_id", PART).agg(F.count("*").alias("rows")), "removed")
         hit = [r[PART] for r in gone.select(PART).distinct().collect()]
         if hit:
-            _replace_parts(table, candidates.where(F.col(PART).isin(hit)).join(small, "post_id", "left_anti"), hit)
+            _replace_parts(table, candidates.where(F.col(PART).isin(hit)).join(small, "post_id", "left_anti"), hit, gone)
         removed.append(gone.select(F.lit(name).alias("stored_table"), "post_id", "rows"))
     return reduce(DataFrame.unionByName, removed, spark.createDataFrame([], REMOVED))
 
 
-def _replace_parts(table: str, kept: DataFrame, parts: list[int]) -> None:
-    """Put ``kept`` in the place of the named parts of the table."""
+def _replace_parts(table: str, kept: DataFrame, parts: list[int], removed: DataFrame) -> None:
+    """Put ``kept`` in the place of the named parts of the table, which lose the ``removed`` rows (part, rows).
+
+    The rows lie in their parts already, so each is written once and none is shuffled.  Spark moves the
+    new parts into place when all of them are written, so they may come from the table itself.
+    """
     spark = kept.sparkSession
-    columns = spark.read.parquet(table).columns
-    staged = new_work_dir(spark, "kept")
-    kept.select(*columns).hint("rebalance", PART).write.parquet(staged)
-    rows = spark.read.schema(kept.select(*columns).schema).parquet(staged)
-    rows.write.partitionBy(PART).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    stored = spark.read.parquet(table)
+    held = {r[PART]: r["count"] for r in stored.where(F.col(PART).isin(parts)).groupBy(PART).count().collect()}
+    lost = {r[PART]: r["n"] for r in removed.groupBy(PART).agg(F.sum("rows").alias("n")).collect()}
+    kept.select(*stored.columns).write.partitionBy(PART).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
     # A part that has lost all its rows has nothing to replace the old one with.
-    for part in set(parts) - {r[PART] for r in rows.select(PART).distinct().collect()}:
-        rows.limit(0).drop(PART).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{PART}={part}")
+    for part in (p for p in parts if lost[p] == held[p]):
+        spark.createDataFrame([], stored.drop(PART).schema).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{PART}={part}")

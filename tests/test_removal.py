@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 from postimpact.operators.removal import accepted, add_rows, remove_posts, stored_rows
 from postimpact.session import new_work_dir
 
@@ -35,3 +37,13 @@ def test_removal_is_complete_final_and_touches_nothing_else(spark):
 def test_without_a_ledger_every_row_is_accepted(spark):
     rows = spark.createDataFrame([(1, "x")], "post_id long, text string")
     assert accepted(rows, new_work_dir(spark, "no-ledger")).count() == 1
+
+
+def test_rows_that_stay_are_written_once(spark, monkeypatch):
+    work = new_work_dir(spark, "removal")
+    add_rows(spark.range(2000).selectExpr("id AS post_id", "sha2(string(id), 512) AS text"), f"{work}/posts", parts=2)
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, put=DataFrameWriter.parquet, **k: (written.append(path), put(self, path, *a, **k))[1])
+    remove_posts({"posts": f"{work}/posts"}, spark.range(5).selectExpr("id AS post_id"), f"{work}/ledger", parts=2)
+    assert [p for p in written if spark.read.parquet(p).count() > 5] == [f"{work}/posts"]
+    assert stored_rows(spark, f"{work}/posts").count() == 1995
