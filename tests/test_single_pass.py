@@ -9,8 +9,9 @@ import pytest
 from postimpact.operators import stages as sg
 from postimpact.operators import training as tr
 from postimpact.operators.cleaning import clean_rows
-from postimpact.operators.dataset import tagged_posts
-from postimpact.operators.labels import drop_incomplete
+from postimpact.operators.dataset import build_dataset, tagged_posts
+from postimpact.operators.labels import drop_incomplete, label_direction
+from postimpact.operators.precedents import directional_posts
 from postimpact.streaming.jobs import dataset_stream
 from tests import test_models
 
@@ -63,3 +64,11 @@ def test_texts_are_prepared_once_for_all_fits(inputs, monkeypatch):
     monkeypatch.setattr(sg.PreparePosts, "_transform", lambda self, df: calls.append(1) or prepare(self, df))
     assert len(tr.train_suite(inputs, test_models.SMALL(), names=["logreg_text", "logreg_tfidf_num"])) == 2
     assert len(calls) == 1
+
+
+def test_topics_are_found_once_per_post_before_a_move(spark, posts, lexicon):
+    bars = spark.createDataFrame([("IDXA", dt.datetime(2025, 3, 5, 9), 100.0), ("IDXA", dt.datetime(2025, 3, 5, 11), 101.0)],
+                                 "symbol string, bar_ts timestamp, close double")
+    moved = directional_posts(label_direction(build_dataset(posts, bars, lexicon)))
+    assert moved._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in moved.collect()] == [(1, "markets rise  today")]

@@ -44,3 +44,11 @@ def test_topics_of_null_noise_and_several_hits(spark):
     topics = [("ECONOMY", ["tariff"]), ("CRYPTO", ["coin"])]
     found = [r[0] for r in texts.select(tp.topics_expr("t", ["thank you"], topics)).collect()]
     assert found == [["ECONOMY", "CRYPTO"], ["OTHER"], ["OTHER"], ["OTHER"]]
+
+
+def test_each_list_is_searched_whole(spark):
+    """More terms than one search takes, terms with regex signs, an empty list and a missing text; all made up."""
+    many = [f"term{i}x" for i in range(tx.TERMS_AT_ONCE + 2)]
+    texts = spark.createDataFrame([(f"a {many[-1]} b",), ("1+1? (yes)",), ("1111 yes",), ("",), (None,)], "t string")
+    found = [r[0] for r in texts.select(tx.lists_hit(F.col("t"), [many, ["1+1?"], []])).collect()]
+    assert found == [[True, False, False], [False, True, False], [False] * 3, [False] * 3, [None] * 3]
