@@ -12,6 +12,7 @@ from postimpact.operators.cleaning import clean_rows
 from postimpact.operators.dataset import build_dataset, tagged_posts
 from postimpact.operators.labels import drop_incomplete, label_direction
 from postimpact.operators.precedents import directional_posts
+from postimpact.plans import reports
 from postimpact.streaming.jobs import dataset_stream
 from tests import test_models
 
@@ -72,3 +73,12 @@ def test_topics_are_found_once_per_post_before_a_move(spark, posts, lexicon):
     moved = directional_posts(label_direction(build_dataset(posts, bars, lexicon)))
     assert moved._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert [tuple(r) for r in moved.collect()] == [(1, "markets rise  today")]
+
+
+@pytest.mark.parametrize("job", [reports.impact_boxplot])
+def test_impact_statistics_store_no_texts(spark, tmp_path, monkeypatch, job):
+    stored = []
+    monkeypatch.setattr(reports, "labelled", lambda *_: spark.createDataFrame(
+        [(1, "a text made up for the test", 0.5)], "post_id long, clean_text string, impact double"))
+    monkeypatch.setattr(reports, "written", lambda df, name: stored.append(df.columns) or df)
+    assert job(spark, str(tmp_path)).count() >= 5 and stored == [["post_id", "impact"]]
