@@ -75,7 +75,7 @@ def test_topics_are_found_once_per_post_before_a_move(spark, posts, lexicon):
     assert [tuple(r) for r in moved.collect()] == [(1, "markets rise  today")]
 
 
-@pytest.mark.parametrize("job", [reports.impact_boxplot])
+@pytest.mark.parametrize("job", [reports.impact_histogram, reports.impact_boxplot])
 def test_impact_statistics_store_no_texts(spark, tmp_path, monkeypatch, job):
     stored = []
     monkeypatch.setattr(reports, "labelled", lambda *_: spark.createDataFrame(
