@@ -82,3 +82,14 @@ def test_impact_statistics_store_no_texts(spark, tmp_path, monkeypatch, job):
         [(1, "a text made up for the test", 0.5)], "post_id long, clean_text string, impact double"))
     monkeypatch.setattr(reports, "written", lambda df, name: stored.append(df.columns) or df)
     assert job(spark, str(tmp_path)).count() >= 5 and stored == [["post_id", "impact"]]
+
+
+def test_the_report_stores_what_its_sections_read(spark, posts, lexicon, monkeypatch):
+    bars = spark.createDataFrame([("IDXA", dt.datetime(2025, 3, 5, 9), 100.0), ("IDXA", dt.datetime(2025, 3, 5, 11), 101.0)],
+                                 "symbol string, bar_ts timestamp, close double")
+    stored = []
+    monkeypatch.setattr(reports, "labelled", lambda *_: label_direction(build_dataset(posts, bars, lexicon)))
+    monkeypatch.setattr(reports.tb, "read_lexicon", lambda *_: lexicon)
+    monkeypatch.setattr(reports, "written", lambda df, name: stored.append(df.columns) or df)
+    sections = {r.section for r in reports.exploratory_report(spark, "").select("section").distinct().collect()}
+    assert len(sections) == 8 and stored == [["post_id", "ts", "clean_text", "topics", "is_noise", "impact", "target"]]
